@@ -31,6 +31,10 @@ def to_int_sql(v: str) -> str:
     return f"try_cast(trunc({to_float_sql(v)}) AS INTEGER)"
 
 
+def to_code_sql_text(v: str) -> str:
+    return f"CAST({to_int_sql(v)} AS VARCHAR)"
+
+
 def sas_date_sql(v: str) -> str:
     n = to_int_sql(v)
     return (
