@@ -171,7 +171,9 @@ def feed_changes_by_file(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def merge_files_in_order(fact: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_files_in_order(
+    fact: DataFrame, staged: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The fact after applying each file's staged rows in delivery order.
 
     Applying files one by one as keyed upserts leaves, for every non-NULL
@@ -180,8 +182,10 @@ def merge_files_in_order(fact: DataFrame, staged: DataFrame) -> DataFrame:
     rows are all inserted; fact rows of untouched keys stay.  This computes
     that state for a whole batch of files in one plan: a grouped ``max`` of
     the delivery order per key picks the winning file, with map-side partial
-    aggregation, and a join keeps only the winner's rows.
+    aggregation, and a join keeps only the winner's rows.  ``carry`` names
+    extra columns present on both sides and kept in the output.
     """
+    cols = list(ARRIVAL_COLUMNS) + list(carry)
     has_key = F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull() & F.col("cicid").isNotNull()
     order = F.struct(F.col("delivered_at"), F.col("file_name"))
     keyed = staged.where(has_key)
@@ -191,8 +195,8 @@ def merge_files_in_order(fact: DataFrame, staged: DataFrame) -> DataFrame:
     )
     nullkey = staged.where(~has_key)
     kept = delete_matching(fact, keyed, NATURAL_KEY)
-    inserted = latest.select(*ARRIVAL_COLUMNS).unionByName(nullkey.select(*ARRIVAL_COLUMNS))
-    return kept.select(*ARRIVAL_COLUMNS).unionByName(inserted)
+    inserted = latest.select(*cols).unionByName(nullkey.select(*cols))
+    return kept.select(*cols).unionByName(inserted)
 
 
 def incremental_refresh_rows(spark: SparkSession, root: str) -> DataFrame:

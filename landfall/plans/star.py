@@ -245,3 +245,8 @@ DESCRIBE_ARRIVAL_COLUMNS_SQL = (
         for i, c in enumerate(_RAW_ARRIVAL_COLUMNS)
     )
 )
+# Row count of each production table after a full reload.
+BUILD_STAR_SCHEMA_SQL = with_star(
+    " UNION ALL ".join(_count_sql(n) for n in TABLE_NAMES),
+    *_ALL_CTES,
+)
