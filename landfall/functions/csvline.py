@@ -8,8 +8,7 @@ example one that leaves a quote open, is malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from landfall.functions.sqlexpr import raw_literal
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'[^,"][^,]*+'
@@ -18,30 +17,30 @@ _UNQUOTED = r'[^,"][^,]*+'
 WELL_FORMED_LINE = rf"^(?:{_QUOTED}|{_UNQUOTED})?(?:,(?:{_QUOTED}|{_UNQUOTED})?)*+\z"
 # One field preceded by its comma; a comma is prepended to the line so that
 # every field, the first and empty ones included, has one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
-def well_formed(line: Column) -> Column:
-    """True when ``line`` is non-empty and splits into well-formed fields."""
-    return (line != "") & line.rlike(WELL_FORMED_LINE)
+def well_formed_sql(line: str) -> str:
+    """True when the line is non-empty and splits into well-formed fields."""
+    return f"({line} <> '' AND {line} RLIKE {raw_literal(WELL_FORMED_LINE)})"
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields_sql(line: str) -> str:
     """The fields of a well-formed line as an array of strings.
 
     Quotes are removed from quoted fields and doubled quotes undone; empty
     fields become NULL.  The result is meaningless for malformed lines.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    unquoted = (
+        "CASE WHEN startswith(f, '\"') "
+        "THEN regexp_replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END"
+    )
+    return (
+        f"transform(regexp_extract_all(concat(',', {line}), {raw_literal(FIELD)}, 1), "
+        f"f -> nullif({unquoted}, ''))"
+    )
 
-    def unquote_field(f: Column) -> Column:
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        value = F.when(f.startswith('"'), inner).otherwise(f)
-        return F.when(value != "", value)
 
-    return F.transform(raw, unquote_field)
-
-
-def header_names(line: Column) -> Column:
+def header_names_sql(line: str) -> str:
     """Column names of a header line: the line cut at every comma."""
-    return F.split(line, ",", -1)
+    return f"split({line}, ',', -1)"

@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.numbers import to_int
+from landfall.functions.numbers import to_int_sql
+from landfall.functions.sqlexpr import ident, raw_literal
 
 SAS_EPOCH = _dt.date(1960, 1, 1)
 # Day counts from 1960-01-01 that stay within years 1 to 9999.
@@ -26,18 +27,20 @@ _LAYOUTS = {
 }
 
 
-def sas_date(c: Column | str) -> Column:
+def sas_date_sql(e: str) -> str:
     """A SAS day count (days since 1960-01-01, as float text) as a date.
 
     Counts outside years 1 to 9999 give NULL, and so does day 0: the exports
     use 1960-01-01 as a placeholder for "unknown".
     """
-    days = to_int(c)
-    ok = days.between(SAS_MIN_DAYS, SAS_MAX_DAYS) & (days != 0)
-    return F.when(ok, F.date_add(F.lit(SAS_EPOCH), days))
+    days = to_int_sql(e)
+    return (
+        f"(CASE WHEN {days} BETWEEN {SAS_MIN_DAYS} AND {SAS_MAX_DAYS} AND {days} <> 0 "
+        f"THEN date_add(DATE'{SAS_EPOCH.isoformat()}', {days}) END)"
+    )
 
 
-def lenient_date(c: Column | str, layout: str) -> Column:
+def lenient_date_sql(e: str, layout: str) -> str:
     """Digit-only date text in ``"ymd"`` (yyyyMMdd) or ``"mdy"`` (MMddyyyy) order.
 
     Month and day may have one or two digits; two-digit readings are preferred,
@@ -45,9 +48,17 @@ def lenient_date(c: Column | str, layout: str) -> Column:
     ``"1012016"`` read as ``"mdy"`` is 2016-10-01 and ``"20160230"`` is NULL.
     """
     pattern, order = _LAYOUTS[layout]
-    c = F.col(c) if isinstance(c, str) else c
-    iso = F.translate(F.regexp_replace(c, pattern, order), " ", "")
-    return F.when(
-        c.rlike(pattern) & ~iso.startswith("0000-"),
-        F.try_to_date(iso, "yyyy-M-d"),
+    pat = raw_literal(pattern)
+    iso = f"translate(regexp_replace({e}, {pat}, '{order}'), ' ', '')"
+    return (
+        f"(CASE WHEN {e} RLIKE {pat} AND NOT startswith({iso}, '0000-') "
+        f"THEN try_to_date({iso}, 'yyyy-M-d') END)"
     )
+
+
+def sas_date(name: str) -> Column:
+    return F.expr(sas_date_sql(ident(name)))
+
+
+def lenient_date(name: str, layout: str) -> Column:
+    return F.expr(lenient_date_sql(ident(name), layout))

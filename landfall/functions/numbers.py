@@ -1,35 +1,46 @@
-"""Lenient numeric readers for values exported as float text ("2016.0")."""
+"""Lenient numeric readers for values exported as float text ("2016.0").
+
+Each reader exists as SQL text (``*_sql``, taking an expression's text) and
+as a ``Column`` (taking a column name).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.sqlexpr import ident, raw_literal
+
 # A plain decimal number, optionally signed, with an optional exponent and
 # surrounding white space.  Java's double parser also accepts hex floats and
 # "d"/"f" suffixes, and "NaN"/"Infinity"; none of those is a decimal number.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def to_float_sql(e: str) -> str:
+    """Text read as a decimal number, as a double; anything else is NULL."""
+    return f"(CASE WHEN {e} RLIKE {raw_literal(DECIMAL_PATTERN)} THEN try_cast({e} AS DOUBLE) END)"
 
 
-def to_float(c: Column | str) -> Column:
-    """Text read as a decimal number, as a double; anything else is NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+def to_int_sql(e: str) -> str:
+    """Text read as a decimal number and truncated toward zero; NULL when
+    unreadable or outside the 32-bit range, whatever the ANSI setting."""
+    return f"try_cast({to_float_sql(e)} AS INT)"
+
+
+def to_code_sql(e: str) -> str:
+    """A numeric code in plain digits: ``"101.0"`` gives ``"101"``."""
+    return f"CAST({to_int_sql(e)} AS STRING)"
+
 
+def to_float(name: str) -> Column:
+    return F.expr(to_float_sql(ident(name)))
 
-def to_int(c: Column | str) -> Column:
-    """Text read as a decimal number and truncated toward zero.
 
-    ``"2016.0"`` gives 2016 and ``"-3.9"`` gives -3.  Unreadable text and
-    values outside the 32-bit range give NULL, whatever the ANSI setting.
-    """
-    return to_float(c).try_cast("int")
+def to_int(name: str) -> Column:
+    """``"2016.0"`` gives 2016 and ``"-3.9"`` gives -3; junk gives NULL."""
+    return F.expr(to_int_sql(ident(name)))
 
 
-def to_code(c: Column | str) -> Column:
-    """A numeric code written in plain digits: ``"101.0"`` gives ``"101"``."""
-    return to_int(c).cast("string")
+def to_code(name: str) -> Column:
+    return F.expr(to_code_sql(ident(name)))

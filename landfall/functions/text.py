@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.sqlexpr import ident, raw_literal
+
 # Characters that count as white space around a value: the characters for
 # which Python's str.isspace() is true.
 WHITESPACE = (
@@ -14,48 +16,54 @@ WHITESPACE = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_space(c: Column | str) -> Column:
+def strip_space_sql(e: str) -> str:
     """Remove surrounding white space, tabs and Unicode spaces included."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    return f"btrim({e}, {raw_literal(WHITESPACE)})"
 
 
-def delete_apostrophes(c: Column | str) -> Column:
+def delete_apostrophes_sql(e: str) -> str:
     """Delete every apostrophe, inner ones included."""
-    return F.translate(_col(c), "'", "")
+    return f"replace({e}, \"'\", '')"
 
 
-def unquote(c: Column | str) -> Column:
+def unquote_sql(e: str) -> str:
     """Delete every apostrophe, then strip surrounding white space.
 
     ``"\\t'COTE D'IVOIRE' "`` gives ``"COTE DIVOIRE"``; NULL stays NULL.
     """
-    return strip_space(delete_apostrophes(c))
+    return strip_space_sql(delete_apostrophes_sql(e))
 
 
-def blank_to_null(c: Column | str) -> Column:
+def blank_to_null_sql(e: str) -> str:
     """NULL for empty text, white space only, or NUL characters only."""
-    c = _col(c)
-    return F.when(~c.rlike(r"^[\s\x00]*$"), c)
+    return f"(CASE WHEN NOT {e} RLIKE {raw_literal(r'^[\s\x00]*$')} THEN {e} END)"
 
 
-def split_first_comma(c: Column | str, piece: int) -> Column:
+def split_first_comma_sql(e: str, piece: int) -> str:
     """Piece ``piece`` (0-based) of the text cut at every comma, NULL if absent."""
-    return F.get(F.split(_col(c), ",", -1), piece)
+    return f"get(split({e}, ',', -1), {piece})"
 
 
-def split_last_comma(c: Column | str) -> tuple[Column, Column]:
+def split_last_comma_sql(e: str) -> tuple[str, str]:
     """Cut once at the last comma: (before, after), nothing trimmed.
 
     Text without a comma gives itself and NULL.
     """
-    c = _col(c)
-    after = F.substring_index(c, ",", -1)
-    has_comma = F.instr(c, ",") > 0
-    before = F.when(
-        has_comma, c.substr(F.lit(1), F.length(c) - F.length(after) - 1)
-    ).otherwise(c)
-    return before, F.when(has_comma, after)
+    after = f"substring_index({e}, ',', -1)"
+    before = (
+        f"(CASE WHEN instr({e}, ',') > 0 THEN substr({e}, 1, length({e}) - length({after}) - 1) "
+        f"ELSE {e} END)"
+    )
+    return before, f"(CASE WHEN instr({e}, ',') > 0 THEN {after} END)"
+
+
+def strip_space(name: str) -> Column:
+    return F.expr(strip_space_sql(ident(name)))
+
+
+def unquote(name: str) -> Column:
+    return F.expr(unquote_sql(ident(name)))
+
+
+def blank_to_null(name: str) -> Column:
+    return F.expr(blank_to_null_sql(ident(name)))

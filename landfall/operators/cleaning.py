@@ -1,8 +1,9 @@
 """Table builders: raw rows in, typed and cleaned dimension or fact rows out.
 
-Each builder is one projection plus at most one filter, so Catalyst fuses it
-into the scan's code-generated stage and prunes the columns a later query
-does not use.  None of them shuffles except :func:`clean_city_summary`,
+Each builder is one projection plus at most one filter, written as SQL
+expression text and handed to Spark in a single ``selectExpr``, so Catalyst
+fuses it into the scan's code-generated stage and prunes the columns a later
+query does not use.  None of them shuffles except :func:`clean_city_summary`,
 whose whole-row ``distinct`` runs over a fixed-size demographics file.
 """
 
@@ -10,19 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from landfall.functions import (
-    lenient_date,
-    sas_date,
-    split_first_comma,
-    split_last_comma,
-    strip_space,
-    to_code,
-    to_float,
-    to_int,
-    unquote,
+    ident,
+    lenient_date_sql,
+    literal,
+    sas_date_sql,
+    split_first_comma_sql,
+    split_last_comma_sql,
+    strip_space_sql,
+    to_code_sql,
+    to_float_sql,
+    to_int_sql,
+    unquote_sql,
 )
 from landfall.sources.code_lists import split_pairs
 
@@ -45,31 +47,31 @@ PORT_BLOCKLIST = ("collapsed", "no port", "unknown", "identifi")
 # The long country label that the dimension shortens to MEXICO.
 MEXICO_LABEL = "MEXICO Air Sea, and Not Reported (I-94, no land arrivals)"
 
+# Kept rows: no departure, or a departure not before the arrival.  The test
+# is three-valued, so a NULL arrival with a departure drops.
+ORDERED_TRAVEL_SQL = "depdate IS NULL OR arrdate <= depdate"
 
-def arrival_column(name: str) -> Column:
-    """The cleaned expression of one fact column, read from raw string columns."""
-    c = F.col(name)
+
+def arrival_sql(name: str, source: str | None = None) -> str:
+    """SQL text of one cleaned fact column, read from a raw string column.
+
+    ``source`` is the text of the raw value; by default the column of the
+    same name.
+    """
+    e = source if source is not None else ident(name)
     if name in INT_COLUMNS:
-        return to_int(c)
+        return to_int_sql(e)
     if name in CODE_COLUMNS:
-        return to_code(c)
+        return to_code_sql(e)
     if name in SAS_DATE_COLUMNS:
-        return sas_date(c)
+        return sas_date_sql(e)
     if name == "dtadfile":
-        return lenient_date(c, "ymd")
+        return lenient_date_sql(e, "ymd")
     if name == "dtaddto":
-        return lenient_date(c, "mdy")
+        return lenient_date_sql(e, "mdy")
     if name == "gender":
-        return F.when(c == "X", F.lit("NA")).otherwise(c)
-    return c
-
-
-def ordered_travel(arrdate: Column, depdate: Column) -> Column:
-    """True when there is no departure or it is not before the arrival.
-
-    The comparison is three-valued: a NULL arrival with a departure drops.
-    """
-    return depdate.isNull() | (arrdate <= depdate)
+        return f"(CASE WHEN {e} = 'X' THEN 'NA' ELSE {e} END)"
+    return e
 
 
 def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -80,17 +82,15 @@ def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     for lineage such as a line id.  Every raw row gives at most one row;
     nothing is deduplicated.
     """
-    cols = [F.col(c) for c in carry] + [arrival_column(c).alias(c) for c in ARRIVAL_COLUMNS]
-    typed = raw.select(*cols)
-    return typed.where(ordered_travel(F.col("arrdate"), F.col("depdate")))
+    exprs = [ident(c) for c in carry] + [
+        f"{arrival_sql(c)} AS {ident(c)}" for c in ARRIVAL_COLUMNS
+    ]
+    return raw.selectExpr(*exprs).where(ORDERED_TRAVEL_SQL)
 
 
-def _labels_without(label: Column, terms: Sequence[str]) -> Column:
-    low = F.lower(label)
-    keep = label.isNotNull()
-    for term in terms:
-        keep = keep & ~low.contains(term)
-    return keep
+def _keep_labels_sql(label: str, terms: Sequence[str]) -> str:
+    tests = " AND ".join(f"NOT contains(lower({label}), {literal(t)})" for t in terms)
+    return f"{label} IS NOT NULL AND {tests}"
 
 
 def clean_countries(lines: DataFrame) -> DataFrame:
@@ -100,26 +100,25 @@ def clean_countries(lines: DataFrame) -> DataFrame:
     becomes ``MEXICO``, and labels marking invalid, missing or collapsed
     codes are dropped.  Repeated codes stay.
     """
-    pairs = split_pairs(lines, "=")
-    name = F.replace(unquote("label"), F.lit(MEXICO_LABEL), F.lit("MEXICO"))
-    out = pairs.select(
-        strip_space("code").alias("country_code"), name.alias("country_name")
+    name = f"replace({unquote_sql('label')}, {literal(MEXICO_LABEL)}, 'MEXICO')"
+    out = split_pairs(lines, "=").selectExpr(
+        f"{strip_space_sql('code')} AS country_code", f"{name} AS country_name"
     )
-    return out.where(_labels_without(F.col("country_name"), COUNTRY_BLOCKLIST))
+    return out.where(_keep_labels_sql("country_name", COUNTRY_BLOCKLIST))
 
 
 def clean_states(lines: DataFrame) -> DataFrame:
     """State dimension from ``'XX'='NAME'`` lines; quotes and padding removed."""
-    pairs = split_pairs(lines, "=")
-    return pairs.select(
-        unquote("code").alias("state_code"), unquote("label").alias("state_name")
+    return split_pairs(lines, "=").selectExpr(
+        f"{unquote_sql('code')} AS state_code", f"{unquote_sql('label')} AS state_name"
     )
 
 
 def _port_pairs(lines: DataFrame) -> DataFrame:
-    pairs = split_pairs(lines, "=")
-    out = pairs.select(unquote("code").alias("port_code"), unquote("label").alias("label"))
-    return out.where(_labels_without(F.col("label"), PORT_BLOCKLIST))
+    out = split_pairs(lines, "=").selectExpr(
+        f"{unquote_sql('code')} AS port_code", f"{unquote_sql('label')} AS label"
+    )
+    return out.where(_keep_labels_sql("label", PORT_BLOCKLIST))
 
 
 def clean_ports(lines: DataFrame) -> DataFrame:
@@ -128,67 +127,64 @@ def clean_ports(lines: DataFrame) -> DataFrame:
     Only two-character states stay, so labels without a comma, with a
     foreign country after it, or with the state in a later piece drop.
     """
-    ports = _port_pairs(lines).select(
+    ports = _port_pairs(lines).selectExpr(
         "port_code",
-        strip_space(split_first_comma("label", 0)).alias("port_city"),
-        strip_space(split_first_comma("label", 1)).alias("port_state"),
+        f"{strip_space_sql(split_first_comma_sql('label', 0))} AS port_city",
+        f"{strip_space_sql(split_first_comma_sql('label', 1))} AS port_state",
     )
-    return ports.where(F.length("port_state") == 2)
+    return ports.where("char_length(port_state) = 2")
 
 
 def clean_ports_last_comma(lines: DataFrame) -> DataFrame:
     """Exploratory port split at the last comma, untrimmed and unfiltered."""
-    ports = _port_pairs(lines)
-    city, state = split_last_comma(F.col("label"))
-    return ports.select("port_code", city.alias("port_city"), state.alias("port_state"))
+    city, state = split_last_comma_sql("label")
+    return _port_pairs(lines).selectExpr("port_code", f"{city} AS port_city", f"{state} AS port_state")
 
 
 def clean_arrival_modes(lines: DataFrame) -> DataFrame:
     """Arrival mode dimension; apostrophes are removed from the label only."""
-    pairs = split_pairs(lines, "=")
-    return pairs.select(
-        strip_space("code").alias("arrival_mode_code"),
-        unquote("label").alias("arrival_mode_type"),
+    return split_pairs(lines, "=").selectExpr(
+        f"{strip_space_sql('code')} AS arrival_mode_code",
+        f"{unquote_sql('label')} AS arrival_mode_type",
     )
 
 
 def clean_visa_intents(lines: DataFrame) -> DataFrame:
     """Visa intent dimension; values are stripped and apostrophes kept."""
-    pairs = split_pairs(lines, "=")
-    return pairs.select(
-        strip_space("code").alias("visa_intents_code"),
-        strip_space("label").alias("visa_intents_type"),
+    return split_pairs(lines, "=").selectExpr(
+        f"{strip_space_sql('code')} AS visa_intents_code",
+        f"{strip_space_sql('label')} AS visa_intents_type",
     )
 
 
 def clean_visa_types(lines: DataFrame) -> DataFrame:
     """Visa class dimension from ``code | description`` lines."""
-    pairs = split_pairs(lines, "|")
-    return pairs.select(
-        strip_space("code").alias("visa_code"), strip_space("label").alias("visa_type")
+    return split_pairs(lines, "|").selectExpr(
+        f"{strip_space_sql('code')} AS visa_code", f"{strip_space_sql('label')} AS visa_type"
     )
 
 
-# Demographic column names: raw export column -> cleaned name and reader.
+# Demographic columns: raw export column, cleaned name, reader.
 SUMMARY_COLUMNS = (
     ("city", "city", None),
-    ("median_age", "median_age", to_float),
-    ("male_population", "male_pop", to_int),
-    ("female_population", "female_pop", to_int),
-    ("total_population", "total_pop", to_int),
-    ("number_of_veterans", "num_vets", to_int),
-    ("foreign_born", "foreign_born", to_int),
-    ("average_household_size", "avg_household_size", to_float),
+    ("median_age", "median_age", to_float_sql),
+    ("male_population", "male_pop", to_int_sql),
+    ("female_population", "female_pop", to_int_sql),
+    ("total_population", "total_pop", to_int_sql),
+    ("number_of_veterans", "num_vets", to_int_sql),
+    ("foreign_born", "foreign_born", to_int_sql),
+    ("average_household_size", "avg_household_size", to_float_sql),
     ("state_code", "state_code", None),
 )
 
 
 def typed_city_summary(demographics: DataFrame) -> DataFrame:
     """The nine typed city-level columns of every demographic row."""
-    cols = []
+    exprs = []
     for raw, name, reader in SUMMARY_COLUMNS:
-        cols.append((reader(F.col(raw)) if reader else F.col(raw)).alias(name))
-    return demographics.select(*cols)
+        e = ident(raw)
+        exprs.append(f"{reader(e) if reader else e} AS {name}")
+    return demographics.selectExpr(*exprs)
 
 
 def clean_city_summary(demographics: DataFrame) -> DataFrame:
@@ -202,15 +198,15 @@ def clean_city_summary(demographics: DataFrame) -> DataFrame:
 
 def clean_city_race(demographics: DataFrame) -> DataFrame:
     """City race dimension: one row per demographic row, repeats kept."""
-    return demographics.select(
-        "state_code", "city", "race", to_int("count").alias("count")
+    return demographics.selectExpr(
+        "state_code", "city", "race", f"{to_int_sql(ident('count'))} AS `count`"
     )
 
 
 __all__ = [
     "ARRIVAL_COLUMNS",
     "NATURAL_KEY",
-    "arrival_column",
+    "arrival_sql",
     "clean_arrivals",
     "clean_countries",
     "clean_states",

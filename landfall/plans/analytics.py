@@ -515,3 +515,50 @@ REUSED_ADMISSION_NUMBERS_SQL = with_star(
     "max(arrdate) AS last_arrival FROM clean_arrivals WHERE admnum IS NOT NULL GROUP BY admnum HAVING count(*) > 1",
     "clean_arrivals",
 )
+
+# --------------------------------------------------------- denormalised view
+
+
+def arrival_star_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with the labels of its country, port, mode, intent,
+    state and visa class.
+
+    Each dimension is joined by plain equality after a size check that lets
+    it be broadcast, so the fact is scanned once and never shuffled.  A code
+    stated twice in a dimension repeats the fact row once per match; a fact
+    row without a match keeps NULL labels.
+    """
+    star = StarInputs(spark, root)
+    fact = star.arrivals()
+    lookups = [
+        (star.countries().select(F.col("country_code").alias("_k"), F.col("country_name").alias("citizenship_country")), "i94cit"),
+        (star.ports().select(F.col("port_code").alias("_k"), "port_city", "port_state"), "i94port"),
+        (star.arrival_modes().select(F.col("arrival_mode_code").alias("_k"), "arrival_mode_type"), "i94mode"),
+        (star.visa_intents().select(F.col("visa_intents_code").alias("_k"), "visa_intents_type"), "i94visa"),
+        (star.states().select(F.col("state_code").alias("_k"), "state_name"), "i94addr"),
+        (star.visa_types().select(F.col("visa_code").alias("_k"), "visa_type"), "visatype"),
+    ]
+    out = fact
+    for dim, code in lookups:
+        small = broadcast_if_small(dim)
+        out = out.join(small, out[code] == small["_k"], "left").drop("_k")
+    return out.select(
+        "cicid", "i94yr", "i94mon", "arrdate", "depdate", "i94cit", "citizenship_country",
+        "i94port", "port_city", "port_state", "i94mode", "arrival_mode_type", "i94visa",
+        "visa_intents_type", "i94addr", "state_name", "visatype", "visa_type",
+    )
+
+
+ARRIVAL_STAR_VIEW_SQL = with_star(
+    "SELECT a.cicid, a.i94yr, a.i94mon, a.arrdate, a.depdate, a.i94cit, c.country_name AS citizenship_country, "
+    "a.i94port, p.port_city, p.port_state, a.i94mode, m.arrival_mode_type, a.i94visa, v.visa_intents_type, "
+    "a.i94addr, s.state_name, a.visatype, t.visa_type FROM clean_arrivals a "
+    "LEFT JOIN clean_countries c ON a.i94cit = c.country_code "
+    "LEFT JOIN clean_ports p ON a.i94port = p.port_code "
+    "LEFT JOIN clean_arrival_modes m ON a.i94mode = m.arrival_mode_code "
+    "LEFT JOIN clean_visa_intents v ON a.i94visa = v.visa_intents_code "
+    "LEFT JOIN clean_states s ON a.i94addr = s.state_code "
+    "LEFT JOIN clean_visa_types t ON a.visatype = t.visa_code",
+    "clean_arrivals", "clean_countries", "clean_ports", "clean_arrival_modes", "clean_visa_intents",
+    "clean_states", "clean_visa_types",
+)

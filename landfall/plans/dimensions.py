@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import ARRIVAL_COLUMNS, NATURAL_KEY, clean_arrivals as _clean
-from landfall.functions import to_int
+from landfall.functions import ident, to_int
 from landfall.plans.inputs import StarInputs
 from landfall.plans.sql_text import (
     CLEAN_ARRIVAL_MODES_SQL,
@@ -83,15 +83,11 @@ def latest_per_key(cleaned: DataFrame, order_col: str) -> DataFrame:
     Ties on the order value are broken by the remaining columns, which makes
     the choice deterministic (tied rows are exact repeats in practice).
     """
-    keyed = cleaned.where(
-        F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull() & F.col("cicid").isNotNull()
-    )
+    keyed = cleaned.where("i94yr IS NOT NULL AND i94mon IS NOT NULL AND cicid IS NOT NULL")
     rest = [c for c in ARRIVAL_COLUMNS if c not in NATURAL_KEY]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_best")
-    out = keyed.groupBy(*NATURAL_KEY).agg(best)
-    return out.select(
-        *[F.col(c) if c in NATURAL_KEY else F.col(f"_best.{c}").alias(c) for c in ARRIVAL_COLUMNS]
-    )
+    best = f"max(struct({', '.join(ident(c) for c in [order_col] + rest)})) AS _best"
+    out = keyed.groupBy(*NATURAL_KEY).agg(F.expr(best))
+    return out.selectExpr(*[c if c in NATURAL_KEY else f"_best.{c} AS {c}" for c in ARRIVAL_COLUMNS])
 
 
 def deduplicate_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -9,15 +9,15 @@ the rejects are kept either way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import to_code, to_int
+from landfall.functions import to_code_sql, to_int_sql
 from landfall.operators.cleaning import ARRIVAL_COLUMNS, NATURAL_KEY, clean_arrivals
 from landfall.operators.merge import append, delete_matching, upsert
 from landfall.plans.inputs import StarInputs
-from landfall.plans.sql_text import clean_arrivals_sql, to_code_sql_text, to_int_sql
-from landfall.sources.feed import LINEAGE, bind_lines, parsed_rows
+from landfall.plans import sql_text as duck
+from landfall.sources.feed import LINEAGE, bind_lines, field_sql, parsed_rows
 from landfall.sources.tables import RawTables
 
 DEFAULT_MAX_ERRORS = 10
@@ -34,36 +34,31 @@ class ErrorBudgetExceeded(ValueError):
         self.max_errors = max_errors
 
 
-def _field(name: str) -> Column:
-    pos = F.col(f"_pos_{name}")
-    return F.when(pos > 0, F.element_at("_fields", pos))
-
-
-def reject_reason() -> Column:
+def reject_reason_sql() -> str:
     """Why a bound line cannot be loaded, or NULL when it can.
 
     In order: ``malformed`` (empty, quote left open, or a field count other
     than the header's); ``missing_key`` (cicid, year or month NULL once
     read); ``too_long`` (a country or port code over three characters).
     """
-    missing = _field("cicid").isNull() | to_int(_field("i94yr")).isNull() | to_int(
-        _field("i94mon")
-    ).isNull()
+    f = field_sql
+    missing = (
+        f"{f('cicid')} IS NULL OR {to_int_sql(f('i94yr'))} IS NULL "
+        f"OR {to_int_sql(f('i94mon'))} IS NULL"
+    )
     too_long = (
-        (F.length(to_code(_field("i94cit"))) > 3)
-        | (F.length(to_code(_field("i94res"))) > 3)
-        | (F.length(_field("i94port")) > 3)
+        f"char_length({to_code_sql(f('i94cit'))}) > 3 OR char_length({to_code_sql(f('i94res'))}) > 3 "
+        f"OR char_length({f('i94port')}) > 3"
     )
     return (
-        F.when(F.col("_malformed"), F.lit("malformed"))
-        .when(missing, F.lit("missing_key"))
-        .when(too_long, F.lit("too_long"))
+        f"CASE WHEN _malformed THEN 'malformed' WHEN {missing} THEN 'missing_key' "
+        f"WHEN {too_long} THEN 'too_long' END"
     )
 
 
 def checked_lines(feed_lines: DataFrame) -> DataFrame:
     """Bound data lines with their reject reason (NULL when loadable)."""
-    return bind_lines(feed_lines).withColumn("reason", reject_reason())
+    return bind_lines(feed_lines).withColumn("reason", F.expr(reject_reason_sql()))
 
 
 def line_rejects(checked: DataFrame) -> DataFrame:
@@ -238,8 +233,8 @@ def _pick(name: str) -> str:
 _PICKED = ", ".join(f"{_pick(c)} AS {c}" for c in ARRIVAL_COLUMNS)
 _REASON = (
     "CASE WHEN NOT ok THEN 'malformed' "
-    f"WHEN cicid IS NULL OR {to_int_sql('i94yr')} IS NULL OR {to_int_sql('i94mon')} IS NULL THEN 'missing_key' "
-    f"WHEN length({to_code_sql_text('i94cit')}) > 3 OR length({to_code_sql_text('i94res')}) > 3 "
+    f"WHEN cicid IS NULL OR {duck.to_int_sql('i94yr')} IS NULL OR {duck.to_int_sql('i94mon')} IS NULL THEN 'missing_key' "
+    f"WHEN length({duck.to_code_sql_text('i94cit')}) > 3 OR length({duck.to_code_sql_text('i94res')}) > 3 "
     "OR length(i94port) > 3 THEN 'too_long' END"
 )
 _CHECKED_FEED_SQL = (
@@ -256,19 +251,19 @@ FEED_LINE_REJECTS_SQL = (
     f"SELECT line_id, file_name, line_no, reason, line FROM ({_CHECKED_FEED_SQL}) WHERE reason IS NOT NULL"
 )
 # Loadable update lines cleaned as the monthly exports are.
-STAGED_FEED_SQL = clean_arrivals_sql(
+STAGED_FEED_SQL = duck.clean_arrivals_sql(
     carry=LINEAGE, source=f"({_CHECKED_FEED_SQL}) WHERE reason IS NULL"
 )
 STAGE_FEED_ARRIVALS_SQL = STAGED_FEED_SQL
 # Fact rows followed by all staged rows.
 APPEND_FEED_ARRIVALS_SQL = (
-    f"SELECT * FROM ({clean_arrivals_sql()}) UNION ALL "
+    f"SELECT * FROM ({duck.clean_arrivals_sql()}) UNION ALL "
     f"SELECT {', '.join(ARRIVAL_COLUMNS)} FROM ({STAGED_FEED_SQL})"
 )
 _KEY_EQ = " AND ".join(f"s.{k} = f.{k}" for k in NATURAL_KEY)
 # Fact merged with all staged rows on the natural key.
 UPSERT_FACT_FROM_FEED_SQL = (
-    f"SELECT * FROM ({clean_arrivals_sql()}) f WHERE NOT EXISTS "
+    f"SELECT * FROM ({duck.clean_arrivals_sql()}) f WHERE NOT EXISTS "
     f"(SELECT 1 FROM ({STAGED_FEED_SQL}) s WHERE {_KEY_EQ}) "
     f"UNION ALL SELECT {', '.join(ARRIVAL_COLUMNS)} FROM ({STAGED_FEED_SQL})"
 )
@@ -278,7 +273,7 @@ FEED_CHANGES_BY_FILE_SQL = (
     "FROM arrival_feed_lines GROUP BY 1), "
     f"rj AS (SELECT file_name, count(*) AS n FROM ({FEED_LINE_REJECTS_SQL}) GROUP BY 1), "
     f"st AS (SELECT * FROM ({STAGED_FEED_SQL})), "
-    f"fk AS (SELECT DISTINCT {', '.join(NATURAL_KEY)} FROM ({clean_arrivals_sql()})), "
+    f"fk AS (SELECT DISTINCT {', '.join(NATURAL_KEY)} FROM ({duck.clean_arrivals_sql()})), "
     "sn AS (SELECT file_name, count(*) AS n, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fk f WHERE "
     f"{_KEY_EQ})) AS r FROM st s GROUP BY 1) "
     "SELECT fl.file_name, fl.delivered_at, fl.data_lines, coalesce(rj.n, 0) AS rejected, coalesce(sn.n, 0) AS staged, "
@@ -290,7 +285,7 @@ INCREMENTAL_DAILY_REFRESH_SQL = (
     f"WITH st AS (SELECT * FROM ({STAGED_FEED_SQL})), "
     "k AS (SELECT * FROM st WHERE i94yr IS NOT NULL AND i94mon IS NOT NULL AND cicid IS NOT NULL), "
     "w AS (SELECT i94yr, i94mon, cicid, max({'d': delivered_at, 'f': file_name}) AS win FROM k GROUP BY ALL) "
-    f"SELECT * FROM ({clean_arrivals_sql()}) f WHERE NOT EXISTS (SELECT 1 FROM k s WHERE {_KEY_EQ}) "
+    f"SELECT * FROM ({duck.clean_arrivals_sql()}) f WHERE NOT EXISTS (SELECT 1 FROM k s WHERE {_KEY_EQ}) "
     f"UNION ALL SELECT {', '.join('k.' + c for c in ARRIVAL_COLUMNS)} FROM k JOIN w USING (i94yr, i94mon, cicid) "
     "WHERE {'d': k.delivered_at, 'f': k.file_name} = w.win "
     f"UNION ALL SELECT {', '.join(ARRIVAL_COLUMNS)} FROM st "

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.sqlexpr import raw_literal
+
 COUNTRIES_FILE = "countries_codes.txt"
 STATES_FILE = "us_states.txt"
 PORTS_FILE = "ports.txt"
@@ -44,8 +46,8 @@ def split_pairs(lines: DataFrame, sep: str = "=") -> DataFrame:
 
     Later pieces are ignored and a line without ``sep`` has a NULL label.
     """
-    pieces = F.split(F.col("line"), _literal_regex(sep), -1)
-    return lines.select(F.get(pieces, 0).alias("code"), F.get(pieces, 1).alias("label"))
+    pieces = f"split(line, {raw_literal(_literal_regex(sep))}, -1)"
+    return lines.selectExpr(f"get({pieces}, 0) AS code", f"get({pieces}, 1) AS label")
 
 
 def _literal_regex(sep: str) -> str:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.csvline import csv_fields, header_names, well_formed
+from landfall.functions import ident
+from landfall.functions.csvline import csv_fields_sql, header_names_sql, well_formed_sql
 from landfall.operators.cleaning import ARRIVAL_COLUMNS
 from landfall.operators.joins import broadcast_if_small
 
@@ -27,42 +28,43 @@ def headers(feed_lines: DataFrame) -> DataFrame:
 
     A position of 0 means the file lacks that column.
     """
-    head = feed_lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_h_file"), header_names(F.col("line")).alias("_names")
+    head = feed_lines.where("line_no = 1").selectExpr(
+        "file_name AS _h_file", f"{header_names_sql('line')} AS _names"
     )
-    cols = [F.size("_names").alias("_width")] + [
-        F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in ARRIVAL_COLUMNS
-    ]
-    return head.select("_h_file", *cols)
+    return head.selectExpr(
+        "_h_file",
+        "size(_names) AS _width",
+        *[f"CAST(array_position(_names, '{c}') AS INT) AS _pos_{c}" for c in ARRIVAL_COLUMNS],
+    )
+
+
+def field_sql(name: str) -> str:
+    """SQL text of one arrival column's raw value on a bound line."""
+    pos = ident(f"_pos_{name}")
+    return f"(CASE WHEN {pos} > 0 THEN element_at(_fields, {pos}) END)"
 
 
 def bind_lines(feed_lines: DataFrame) -> DataFrame:
     """Data lines with their fields, their header's width and column positions."""
-    data = feed_lines.where(F.col("line_no") > 1)
-    data = data.select(
+    data = feed_lines.where("line_no > 1").selectExpr(
         *LINEAGE,
         "line_no",
         "line",
-        well_formed(F.col("line")).alias("_well_formed"),
-        csv_fields(F.col("line")).alias("_fields"),
+        f"{well_formed_sql('line')} AS _well_formed",
+        f"{csv_fields_sql('line')} AS _fields",
     )
     heads = broadcast_if_small(headers(feed_lines), MAX_BROADCAST_HEADERS)
     bound = data.join(heads, data["file_name"] == heads["_h_file"], "left")
-    malformed = ~F.coalesce(
-        F.col("_well_formed") & (F.size("_fields") == F.col("_width")), F.lit(False)
+    return bound.withColumn(
+        "_malformed",
+        F.expr("NOT coalesce(_well_formed AND size(_fields) = _width, false)"),
     )
-    return bound.withColumn("_malformed", malformed)
-
-
-def _field(name: str):
-    pos = F.col(f"_pos_{name}")
-    return F.when(pos > 0, F.element_at("_fields", pos))
 
 
 def parsed_rows(bound: DataFrame) -> DataFrame:
     """Well-formed data lines as raw (string) arrival rows plus lineage."""
-    ok = bound.where(~F.col("_malformed"))
-    return ok.select(*LINEAGE, *[_field(c).alias(c) for c in ARRIVAL_COLUMNS])
+    ok = bound.where("NOT _malformed")
+    return ok.selectExpr(*LINEAGE, *[f"{field_sql(c)} AS {c}" for c in ARRIVAL_COLUMNS])
 
 
 def parse_feed_lines(feed_lines: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ CASES = [
     (A.age_profile_by_visa_intent, A.AGE_PROFILE_BY_VISA_INTENT_SQL),
     (A.residence_differs_by_country, A.RESIDENCE_DIFFERS_BY_COUNTRY_SQL),
     (A.reused_admission_numbers, A.REUSED_ADMISSION_NUMBERS_SQL),
+    (A.arrival_star_view, A.ARRIVAL_STAR_VIEW_SQL),
 ]
 
 
