@@ -6,7 +6,13 @@ native Spark expressions that run inside whole-stage code generation; none
 evaluates Python per row.
 """
 
-from landfall.functions.dates import lenient_date, lenient_date_sql, sas_date, sas_date_sql
+from landfall.functions.dates import (
+    lenient_date,
+    lenient_date_sql,
+    sas_date,
+    sas_date_from_days_sql,
+    sas_date_sql,
+)
 from landfall.functions.numbers import (
     to_code,
     to_code_sql,
@@ -40,6 +46,7 @@ __all__ = [
     "to_float_sql",
     "sas_date",
     "sas_date_sql",
+    "sas_date_from_days_sql",
     "lenient_date",
     "lenient_date_sql",
     "strip_space",

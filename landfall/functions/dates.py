@@ -33,11 +33,7 @@ def sas_date_sql(e: str) -> str:
     Counts outside years 1 to 9999 give NULL, and so does day 0: the exports
     use 1960-01-01 as a placeholder for "unknown".
     """
-    days = to_int_sql(e)
-    return (
-        f"(CASE WHEN {days} BETWEEN {SAS_MIN_DAYS} AND {SAS_MAX_DAYS} AND {days} <> 0 "
-        f"THEN date_add(DATE'{SAS_EPOCH.isoformat()}', {days}) END)"
-    )
+    return sas_date_from_days_sql(to_int_sql(e))
 
 
 def lenient_date_sql(e: str, layout: str) -> str:
@@ -46,16 +42,28 @@ def lenient_date_sql(e: str, layout: str) -> str:
     Month and day may have one or two digits; two-digit readings are preferred,
     the whole text must be used and an impossible date gives NULL, so
     ``"1012016"`` read as ``"mdy"`` is 2016-10-01 and ``"20160230"`` is NULL.
+
+    One regular-expression pass rewrites a matching text to ``yyyy-M-d``;
+    a text that does not match stays as it was and, holding no ``-``, cannot
+    parse as a date.  Year 0000 is rejected.
     """
     pattern, order = _LAYOUTS[layout]
-    pat = raw_literal(pattern)
-    iso = f"translate(regexp_replace({e}, {pat}, '{order}'), ' ', '')"
+    year_zero = f"startswith({e}, '0000')" if layout == "ymd" else f"endswith({e}, '0000')"
+    iso = f"translate(regexp_replace({e}, {raw_literal(pattern)}, '{order}'), ' ', '')"
     return (
-        f"(CASE WHEN {e} RLIKE {pat} AND NOT startswith({iso}, '0000-') "
+        f"(CASE WHEN instr({e}, '-') = 0 AND NOT {year_zero} "
         f"THEN try_to_date({iso}, 'yyyy-M-d') END)"
     )
 
 
+def sas_date_from_days_sql(days: str) -> str:
+    """A date from an already-read SAS day count (see :func:`sas_date_sql`)."""
+    return (
+        f"(CASE WHEN {days} BETWEEN {SAS_MIN_DAYS} AND {SAS_MAX_DAYS} AND {days} <> 0 "
+        f"THEN date_add(DATE'{SAS_EPOCH.isoformat()}', {days}) END)"
+    )
+
+
 def sas_date(name: str) -> Column:
     return F.expr(sas_date_sql(ident(name)))
 

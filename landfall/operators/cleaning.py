@@ -17,6 +17,7 @@ from landfall.functions import (
     ident,
     lenient_date_sql,
     literal,
+    sas_date_from_days_sql,
     sas_date_sql,
     split_first_comma_sql,
     split_last_comma_sql,
@@ -74,6 +75,25 @@ def arrival_sql(name: str, source: str | None = None) -> str:
     return e
 
 
+NUMBER_COLUMNS = INT_COLUMNS + CODE_COLUMNS + SAS_DATE_COLUMNS
+
+
+def _number(name: str) -> str:
+    return ident(f"_n_{name}")
+
+
+def _from_numbers(name: str) -> str:
+    """Final text of a fact column once its number (if any) has been read."""
+    n = _number(name)
+    if name in INT_COLUMNS:
+        return n
+    if name in CODE_COLUMNS:
+        return f"CAST({n} AS STRING)"
+    if name in SAS_DATE_COLUMNS:
+        return sas_date_from_days_sql(n)
+    return arrival_sql(name)
+
+
 def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Fact builder: typed arrival rows, departures before arrival dropped.
 
@@ -81,11 +101,22 @@ def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ignored).  ``carry`` names raw columns passed through unchanged in front,
     for lineage such as a line id.  Every raw row gives at most one row;
     nothing is deduplicated.
+
+    Numbers are read once in a first projection and the typed columns are
+    derived from them in a second, so no text is parsed twice per row.
     """
-    exprs = [ident(c) for c in carry] + [
-        f"{arrival_sql(c)} AS {ident(c)}" for c in ARRIVAL_COLUMNS
-    ]
-    return raw.selectExpr(*exprs).where(ORDERED_TRAVEL_SQL)
+    kept = [ident(c) for c in carry]
+    numbers = raw.selectExpr(
+        *kept,
+        *[
+            f"{to_int_sql(ident(c))} AS {_number(c)}" if c in NUMBER_COLUMNS else ident(c)
+            for c in ARRIVAL_COLUMNS
+        ],
+    )
+    typed = numbers.selectExpr(
+        *kept, *[f"{_from_numbers(c)} AS {ident(c)}" for c in ARRIVAL_COLUMNS]
+    )
+    return typed.where(ORDERED_TRAVEL_SQL)
 
 
 def _keep_labels_sql(label: str, terms: Sequence[str]) -> str:

@@ -24,6 +24,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
+def broadcast_all_if_small(
+    frames: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS
+) -> list[DataFrame]:
+    """:func:`broadcast_if_small` for several lookups, checked in one job.
+
+    One bounded count per frame is unioned into a single small result, so
+    the checks cost one Spark job however many lookups a query joins.
+    """
+    if not frames:
+        return []
+    counts = None
+    for i, df in enumerate(frames):
+        one = df.limit(max_rows + 1).groupBy().count().selectExpr(f"{i} AS i", "count AS n")
+        counts = one if counts is None else counts.unionByName(one)
+    sizes = {r.i: r.n for r in counts.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+
+
 def lookup_first(dim: DataFrame, key: str, values: Sequence[str], alias_key: str) -> DataFrame:
     """One row per ``key`` of a dimension: its smallest ``values`` tuple.
 

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import broadcast_if_small, lookup_first
+from landfall.operators.joins import broadcast_all_if_small, broadcast_if_small, lookup_first
 from landfall.plans.inputs import StarInputs
 from landfall.plans.sql_text import with_star
 
@@ -538,9 +538,9 @@ def arrival_star_view(spark: SparkSession, root: str) -> DataFrame:
         (star.states().select(F.col("state_code").alias("_k"), "state_name"), "i94addr"),
         (star.visa_types().select(F.col("visa_code").alias("_k"), "visa_type"), "visatype"),
     ]
+    checked = broadcast_all_if_small([dim for dim, _ in lookups])
     out = fact
-    for dim, code in lookups:
-        small = broadcast_if_small(dim)
+    for small, (_, code) in zip(checked, lookups):
         out = out.join(small, out[code] == small["_k"], "left").drop("_k")
     return out.select(
         "cicid", "i94yr", "i94mon", "arrdate", "depdate", "i94cit", "citizenship_country",

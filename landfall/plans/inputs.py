@@ -32,10 +32,16 @@ class StarInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.raw = RawTables(spark, root)
+        self._built: dict[tuple, DataFrame] = {}
+
+    def _memo(self, key: tuple, build) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
     # fact
     def arrivals(self) -> DataFrame:
-        return cleaning.clean_arrivals(self.raw.arrivals)
+        return self._memo(("fact",), lambda: cleaning.clean_arrivals(self.raw.arrivals))
 
     # code-list dimensions
     def list_lines(self, file_name: str) -> DataFrame:
@@ -43,7 +49,7 @@ class StarInputs:
 
     def dimension(self, table_name: str) -> DataFrame:
         file_name, builder = _LIST_BUILDERS[table_name]
-        return builder(self.list_lines(file_name))
+        return self._memo((table_name,), lambda: builder(self.list_lines(file_name)))
 
     def countries(self) -> DataFrame:
         return self.dimension("dim_countries")
@@ -71,7 +77,12 @@ class StarInputs:
         return self.raw.demographics.where(F.col("file_name") == file_name)
 
     def city_summary(self, file_name: str = DEMOGRAPHICS_FILE) -> DataFrame:
-        return cleaning.clean_city_summary(self.demographic_rows(file_name))
+        return self._memo(
+            ("summary", file_name),
+            lambda: cleaning.clean_city_summary(self.demographic_rows(file_name)),
+        )
 
     def city_race(self, file_name: str = DEMOGRAPHICS_FILE) -> DataFrame:
-        return cleaning.clean_city_race(self.demographic_rows(file_name))
+        return self._memo(
+            ("race", file_name), lambda: cleaning.clean_city_race(self.demographic_rows(file_name))
+        )

@@ -17,7 +17,7 @@ from landfall.operators.ids import with_surrogate_id
 from landfall.plans import quality
 from landfall.plans.inputs import StarInputs
 from landfall.plans.sql_text import STAR_CTES, with_star
-from landfall.plans.workspace import job_dir
+from landfall.plans.workspace import job_dir, shared_root
 
 FACT_TABLE = "fact_immigration_events"
 TABLE_NAMES = (
@@ -34,11 +34,22 @@ TABLE_NAMES = (
 DEFAULT_DATABASE = "production"
 
 
-def production_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The nine production tables as plans over the raw tables at ``root``."""
+def production_tables(
+    spark: SparkSession, root: str, materialise_fact: bool = False
+) -> dict[str, DataFrame]:
+    """The nine production tables as plans over the raw tables at ``root``.
+
+    With ``materialise_fact`` the numbered fact is checkpointed to the
+    session's shared checkpoint folder once, so checks that scan it several
+    times read the stored rows instead of re-cleaning the exports.
+    """
     star = StarInputs(spark, root)
+    fact = with_surrogate_id(star.arrivals(), "immigration_id")
+    if materialise_fact:
+        shared_root(spark)
+        fact = fact.checkpoint(eager=True)
     return {
-        FACT_TABLE: with_surrogate_id(star.arrivals(), "immigration_id"),
+        FACT_TABLE: fact,
         "dim_countries": star.countries(),
         "dim_states": star.states(),
         "dim_cities_demographics_summary": star.city_summary(),
@@ -122,13 +133,19 @@ def gate_required_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """How far each production table breaks its declared primary key."""
-    return quality.key_violations(production_tables(spark, root))
+    return quality.key_violations(production_tables(spark, root, materialise_fact=True))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact codes missing from the dimension they refer to."""
-    tables = production_tables(spark, root)
-    return quality.orphan_codes(StarInputs(spark, root).arrivals(), tables)
+    star = StarInputs(spark, root)
+    dims = {
+        "dim_countries": star.countries(),
+        "dim_ports": star.ports(),
+        "dim_arrival_modes": star.arrival_modes(),
+        "dim_visa_intents_types": star.visa_intents(),
+    }
+    return quality.orphan_codes(star.arrivals(), dims)
 
 
 def check_fact_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +165,7 @@ def describe_arrival_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Emptiness, NULL, key and reference checks over the star in one frame."""
-    return quality.quality_report_frame(production_tables(spark, root))
+    return quality.quality_report_frame(production_tables(spark, root, materialise_fact=True))
 
 
 def assign_immigration_ids(spark: SparkSession, root: str) -> DataFrame:

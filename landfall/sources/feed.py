@@ -41,7 +41,7 @@ def headers(feed_lines: DataFrame) -> DataFrame:
 def field_sql(name: str) -> str:
     """SQL text of one arrival column's raw value on a bound line."""
     pos = ident(f"_pos_{name}")
-    return f"(CASE WHEN {pos} > 0 THEN element_at(_fields, {pos}) END)"
+    return f"(CASE WHEN {pos} > 0 THEN try_element_at(_fields, {pos}) END)"
 
 
 def bind_lines(feed_lines: DataFrame) -> DataFrame:

@@ -22,14 +22,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The raw inputs of one load, all under a common root folder."""
+    """The raw inputs of one load, all under a common root folder.
+
+    Each table is opened once per instance (listing files and reading the
+    parquet footer is a driver round trip); the frames are plans, so sharing
+    them costs nothing at execution time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
 
     @property
     def arrivals(self) -> DataFrame:
