@@ -1,0 +1,108 @@
+"""Binary SAS exports (SAS7BDAT or XPORT) decoded into raw arrival rows.
+
+Spark lists the files (``binaryFile`` without reading their content), gives
+each file its own task, and every task decodes its file with pandas' SAS
+reader in bounded chunks, so no file is ever held whole in memory and the
+decoding scales with the number of files and executors.  Output rows have
+the raw export layout: ``_c0`` (row index within the file), the 28 arrival
+columns as text, and ``source_file``.  Numbers are written as float text
+(``2016.0``), as the monthly CSV exports hold them.
+
+Files must sit on storage every executor can open by path.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.operators.cleaning import ARRIVAL_COLUMNS
+
+RAW_EXPORT_SCHEMA = ", ".join(
+    ["_c0 string"] + [f"{c} string" for c in ARRIVAL_COLUMNS] + ["source_file string"]
+)
+DEFAULT_CHUNK_ROWS = 100_000
+
+
+def _local_path(uri: str) -> str:
+    return uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+# pandas decodes an IBM-370 zero (all bytes 0) in XPORT files as 16**-65;
+# no export value is that small, so anything below this reads as 0.
+_IBM_ZERO = 1e-75
+
+
+def _as_text(v) -> str | None:
+    if v is None:
+        return None
+    if isinstance(v, bytes):
+        v = v.decode("ISO-8859-1")
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return repr(0.0 if abs(v) < _IBM_ZERO else v)
+    if isinstance(v, str):
+        return v if v != "" else None
+    return str(v)
+
+
+def _decode_files(
+    batches: Iterator[pd.DataFrame], sas_format: str | None, chunk_rows: int, encoding: str
+) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for uri in batch["path"]:
+            path = _local_path(uri)
+            name = os.path.basename(path)
+            start = 0
+            reader = pd.read_sas(
+                path, format=sas_format, chunksize=chunk_rows, encoding=encoding, iterator=True
+            )
+            with reader:
+                for chunk in reader:
+                    # SAS variable names are case-insensitive.
+                    by_name = {str(c).lower(): c for c in chunk.columns}
+                    out = pd.DataFrame(index=range(len(chunk)))
+                    out["_c0"] = [str(i) for i in range(start, start + len(chunk))]
+                    for c in ARRIVAL_COLUMNS:
+                        if c in by_name:
+                            out[c] = [_as_text(v) for v in chunk[by_name[c]].tolist()]
+                        else:
+                            out[c] = None
+                    out["source_file"] = name
+                    start += len(chunk)
+                    yield out
+
+
+def read_sas_exports(
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.sas7bdat",
+    sas_format: str | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    encoding: str = "ISO-8859-1",
+) -> DataFrame:
+    """Raw arrival rows decoded from the SAS files in ``folder``.
+
+    ``sas_format`` is ``"sas7bdat"`` or ``"xport"`` (None infers it from the
+    file extension).  Only file paths travel through Spark; each task opens
+    its file directly.
+    """
+    paths = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .load(folder)
+        .select("path")
+    )
+    files = paths.count()
+    spread = paths.repartition(max(files, 1), F.col("path"))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _decode_files(batches, sas_format, chunk_rows, encoding)
+
+    return spread.mapInPandas(decode, RAW_EXPORT_SCHEMA)
