@@ -103,3 +103,10 @@ def test_strict_load_dimensions(spark, tmp):
     root = data_root("odd")
     got = FL.strict_load_dimensions(spark, root, target=tmp)
     assert_same_rows(got, duck_for(root), FL.STRICT_LOAD_DIMENSIONS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_file_round_trip(spark, tmp, scale):
+    root = data_root(scale)
+    got = FL.fact_file_round_trip(spark, root, target=tmp)
+    assert_same_rows(got, duck_for(root), FL.FACT_FILE_ROUND_TRIP_SQL)
