@@ -19,6 +19,9 @@ from landfall.operators.cleaning import ARRIVAL_COLUMNS
 from landfall.operators.joins import broadcast_if_small
 
 PARTITION_COLUMNS = ("i94yr", "i94mon")
+# Touched months turned into a static partition filter; beyond this many a
+# merge semi-joins the month list instead.
+MAX_LISTED_MONTHS = 1000
 
 
 class FactStore:
@@ -66,11 +69,21 @@ class FactStore:
     def rows_in_months(self, months: DataFrame) -> DataFrame:
         """Stored rows of the given (i94yr, i94mon) pairs, NULL-safe.
 
-        The month list is small (one row per filing month), so it is
-        broadcast after a size check, which lets Spark prune the other
-        month folders.
+        The touched months are few (bounded by the calendar of the data), so
+        they are collected and turned into a partition filter: Spark then
+        lists and reads only those month folders.  Past ``MAX_LISTED_MONTHS``
+        the months are semi-joined instead, after a size check.
         """
         current = self.read_stored()
+        listed = months.limit(MAX_LISTED_MONTHS + 1).collect()
+        if len(listed) <= MAX_LISTED_MONTHS:
+            cond = F.lit(False)
+            for row in listed:
+                one = F.lit(True)
+                for c in PARTITION_COLUMNS:
+                    one = one & current[c].eqNullSafe(F.lit(row[c]))
+                cond = cond | one
+            return current.where(cond)
         cond = None
         for c in PARTITION_COLUMNS:
             eq = current[c].eqNullSafe(F.col(f"_m_{c}"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions import to_code_sql, to_int_sql
 from landfall.operators.cleaning import ARRIVAL_COLUMNS, NATURAL_KEY, clean_arrivals
-from landfall.operators.merge import append, delete_matching, upsert
+from landfall.operators.joins import broadcast_if_small
+from landfall.operators.merge import MAX_BROADCAST_KEYS, append, delete_matching, staged_keys, upsert
 from landfall.plans.inputs import StarInputs
 from landfall.plans import sql_text as duck
 from landfall.sources.feed import LINEAGE, bind_lines, field_sql, parsed_rows
@@ -146,7 +147,11 @@ def feed_changes_by_file(spark: SparkSession, root: str) -> DataFrame:
     rejected = line_rejects(checked).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
     staged = staged_rows(checked).select("file_name", *NATURAL_KEY)
     fact_keys = StarInputs(spark, root).arrivals().select(*NATURAL_KEY)
-    restated_rows = staged.join(fact_keys.distinct(), list(NATURAL_KEY), "left_semi")
+    # Probe the fact against the (much smaller) staged keys first, so the
+    # fact is filtered map-side and only matched keys are shuffled.
+    probe = broadcast_if_small(staged_keys(staged, NATURAL_KEY), MAX_BROADCAST_KEYS)
+    matched = fact_keys.join(probe, list(NATURAL_KEY), "left_semi").distinct()
+    restated_rows = staged.join(matched, list(NATURAL_KEY), "left_semi")
     staged_n = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("staged"))
     restated_n = restated_rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("restated"))
     out = (
