@@ -55,7 +55,11 @@ class FactStore:
         return self.spark.read.parquet(self.path).select(*ARRIVAL_COLUMNS)
 
     def _writer(self, df: DataFrame, dynamic: bool):
-        w = df.select(*self.stored_columns).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+        # Rebalance by month before a month-partitioned write: each task then
+        # writes one or two month folders instead of every month it read, and
+        # adaptive execution splits a heavy month into right-sized files.
+        laid_out = df.select(*self.stored_columns).hint("rebalance", *PARTITION_COLUMNS)
+        w = laid_out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
         return w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
 
     def replace_all(self, df: DataFrame) -> None:

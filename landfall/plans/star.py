@@ -94,9 +94,9 @@ def build_star_schema(
         path = f"{target}/{slot}/{name}"
         writer = df.write.mode("overwrite")
         if name == FACT_TABLE:
-            writer = writer.partitionBy("i94yr", "i94mon")
             cols = df.columns
-            writer.parquet(path)
+            writer = df.hint("rebalance", "i94yr", "i94mon").write.mode("overwrite")
+            writer.partitionBy("i94yr", "i94mon").parquet(path)
             written[name] = spark.read.parquet(path).select(*cols)
         else:
             writer.parquet(path)
