@@ -248,3 +248,52 @@ def quality_report_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return _union([nonempty, nulls, keys] + per_column)
+
+
+# Column constraints the loaded tables must meet: (table, column, kind, limit).
+# Kinds: "not_null", or "max_length" with a character limit.
+COLUMN_CONSTRAINTS = (
+    ("fact_immigration_events", "cicid", "not_null", None),
+    ("fact_immigration_events", "i94yr", "not_null", None),
+    ("fact_immigration_events", "i94mon", "not_null", None),
+    ("fact_immigration_events", "i94cit", "max_length", 3),
+    ("fact_immigration_events", "i94res", "max_length", 3),
+    ("fact_immigration_events", "i94port", "max_length", 3),
+    ("dim_countries", "country_code", "not_null", None),
+    ("dim_countries", "country_name", "not_null", None),
+    ("dim_states", "state_code", "not_null", None),
+    ("dim_ports", "port_code", "max_length", 3),
+    ("dim_arrival_modes", "arrival_mode_type", "max_length", 12),
+    ("dim_visa_intents_types", "visa_intents_type", "max_length", 8),
+)
+
+
+def constraint_name(column: str, kind: str, limit: int | None) -> str:
+    return f"{column}_not_null" if kind == "not_null" else f"{column}_max_{limit}"
+
+
+def column_constraint_violations(
+    tables: Mapping[str, DataFrame], constraints=COLUMN_CONSTRAINTS
+) -> DataFrame:
+    """Rows breaking each column constraint, one aggregation per table.
+
+    ``table_name, constraint_name, violating_rows``; a row may break several
+    constraints and counts under each.  Lengths are in characters.
+    """
+    by_table: dict[str, list] = {}
+    for table, column, kind, limit in constraints:
+        by_table.setdefault(table, []).append((column, kind, limit))
+    parts = []
+    for table, checks in by_table.items():
+        aggs = []
+        for column, kind, limit in checks:
+            bad = F.col(column).isNull() if kind == "not_null" else F.char_length(column) > limit
+            aggs.append(F.count_if(bad).alias(constraint_name(column, kind, limit)))
+        names = [constraint_name(c, k, n) for c, k, n in checks]
+        parts.append(
+            tables[table]
+            .agg(*aggs)
+            .unpivot([], names, "constraint_name", "violating_rows")
+            .select(F.lit(table).alias("table_name"), "constraint_name", "violating_rows")
+        )
+    return _union(parts)

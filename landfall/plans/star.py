@@ -267,3 +267,30 @@ BUILD_STAR_SCHEMA_SQL = with_star(
     " UNION ALL ".join(_count_sql(n) for n in TABLE_NAMES),
     *_ALL_CTES,
 )
+
+
+def check_column_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each production table breaking its declared column constraints."""
+    star = StarInputs(spark, root)
+    tables = {
+        FACT_TABLE: star.arrivals(),
+        "dim_countries": star.countries(),
+        "dim_states": star.states(),
+        "dim_ports": star.ports(),
+        "dim_arrival_modes": star.arrival_modes(),
+        "dim_visa_intents_types": star.visa_intents(),
+    }
+    return quality.column_constraint_violations(tables)
+
+
+# Rows breaking each declared column constraint of the production tables.
+CHECK_COLUMN_CONSTRAINTS_SQL = with_star(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{quality.constraint_name(c, k, n)}' AS constraint_name, "
+        "count(*) FILTER (WHERE "
+        + (f"{c} IS NULL" if k == "not_null" else f"length({c}) > {n}")
+        + f") AS violating_rows FROM {_SQL_SOURCES[t]}"
+        for t, c, k, n in quality.COLUMN_CONSTRAINTS
+    ),
+    *_ALL_CTES,
+)

@@ -136,12 +136,16 @@ def stream_feed_daily_counts(spark: SparkSession, root: str, target: str | None
 def late_files(lines: DataFrame) -> DataFrame:
     """One row per update file delivered more than a day after its named day.
 
-    ``dropDuplicates`` on the file name keeps one row per file in the
-    query's state (a row per file ever seen, so the state grows with the
-    number of files, not lines), which emits each late file once across
-    batches and restarts.
+    Only each file's header line (line 1) is looked at, so a file of any
+    size contributes one row; ``dropDuplicates`` on the file name keeps one
+    row per file in the query's state, which emits each late file once
+    across batches and restarts, even if a file is delivered again.
     """
-    files = lines.select("file_name", "delivered_at").dropDuplicates(["file_name"])
+    files = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", "delivered_at")
+        .dropDuplicates(["file_name"])
+    )
     digits = F.regexp_extract("file_name", r"i94_upd_(\d{8})", 1)
     named = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
     out = files.select(

@@ -16,6 +16,7 @@ CASES = [
     (ST.check_fact_constraints, ST.CHECK_FACT_CONSTRAINTS_SQL),
     (ST.null_profile_arrivals, ST.NULL_PROFILE_ARRIVALS_SQL),
     (ST.describe_arrival_columns, ST.DESCRIBE_ARRIVAL_COLUMNS_SQL),
+    (ST.check_column_constraints, ST.CHECK_COLUMN_CONSTRAINTS_SQL),
 ]
 
 
