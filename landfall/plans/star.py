@@ -110,8 +110,9 @@ def build_star_schema(
         spark.catalog.createTable(f"{database}.{name}", path=f"{target}/{slot}/{name}", source="parquet")
         if name == FACT_TABLE:
             spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
-    published = {name: spark.table(f"{database}.{name}") for name in TABLE_NAMES}
-    return quality.table_row_counts(published).select("table_name", "row_count")
+    return quality.table_row_counts(published_tables(spark, database)).select(
+        "table_name", "row_count"
+    )
 
 
 # ----------------------------------------------------------- gates and checks
@@ -168,6 +169,20 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report_frame(production_tables(spark, root, materialise_fact=True))
 
 
+def published_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:
+    """The nine tables as last published by :func:`build_star_schema`."""
+    return {name: spark.table(f"{database}.{name}") for name in TABLE_NAMES}
+
+
+def quality_report_published(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The quality report over the published tables, read as stored.
+
+    This is the form to schedule after a load: the checks scan the written
+    parquet tables instead of rebuilding them from the raw inputs.
+    """
+    return quality.quality_report_frame(published_tables(spark, database))
+
+
 def assign_immigration_ids(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned fact with a gap-free surrogate id from zero."""
     return with_surrogate_id(StarInputs(spark, root).arrivals(), "immigration_id")
