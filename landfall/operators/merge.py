@@ -18,7 +18,7 @@ from landfall.operators.joins import broadcast_if_small
 
 # Distinct staged keys broadcast to the target scan; beyond this the
 # anti-join shuffles both sides on the key (AQE splits skewed keys).
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def staged_keys(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
