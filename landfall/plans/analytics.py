@@ -99,19 +99,14 @@ class EmptyResultError(ValueError):
     """Raised when an analytic query that must return rows returns none."""
 
 
-def analytics_report(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the three analytic queries; fails when one is empty.
+def report_row_counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """``query_name, row_count`` for named frames; fails when one is empty.
 
-    The three counts are computed in a single Spark job (a union of three
-    global counts) and only three numbers reach the driver.
+    The counts are computed in a single Spark job (a union of global
+    counts) and only one number per frame reaches the driver.
     """
-    parts = {
-        "top_origin_countries": top_origin_countries(spark, root),
-        "top_destination_cities": top_destination_cities(spark, root),
-        "visa_reason_by_country": visa_reason_by_country(spark, root),
-    }
     counts = None
-    for name, df in parts.items():
+    for name, df in frames.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("query_name"), "row_count"
         )
@@ -125,6 +120,52 @@ def analytics_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def analytics_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the three analytic queries; fails when one is empty."""
+    parts = {
+        "top_origin_countries": top_origin_countries(spark, root),
+        "top_destination_cities": top_destination_cities(spark, root),
+        "visa_reason_by_country": visa_reason_by_country(spark, root),
+    }
+    return report_row_counts(spark, parts)
+
+
+# The three analytic queries as SQL over the published star; {db} is the
+# database.  The city query counts arrivals per state before the join, so
+# the join never multiplies arrival rows.
+PUBLISHED_ANALYTICS_SQL = {
+    "top_origin_countries": (
+        "SELECT i94cit, count(i94cit) AS arrivals FROM {db}.fact_immigration_events GROUP BY i94cit"
+    ),
+    "top_destination_cities": (
+        "SELECT f.i94addr, s.city, "
+        "CAST(CASE WHEN s.city IS NULL THEN 0 ELSE f.n * s.m END AS BIGINT) AS arrivals "
+        "FROM (SELECT i94addr, count(*) AS n FROM {db}.fact_immigration_events "
+        "WHERE i94addr IS NOT NULL GROUP BY i94addr) f "
+        "JOIN (SELECT state_code, city, count(*) AS m FROM {db}.dim_cities_demographics_summary "
+        "WHERE state_code IS NOT NULL GROUP BY state_code, city) s ON f.i94addr = s.state_code"
+    ),
+    "visa_reason_by_country": (
+        "SELECT i94cit, visatype, count(visatype) AS arrivals "
+        "FROM {db}.fact_immigration_events GROUP BY i94cit, visatype"
+    ),
+}
+
+
+def run_published_analytics(
+    spark: SparkSession, database: str = "production", sql: dict[str, str] | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Run SQL analytics over the published star: (frames, row-count report).
+
+    Raises :class:`EmptyResultError` when any query returns no rows.
+    """
+    frames = {
+        name: spark.sql(text.format(db=database))
+        for name, text in (sql or PUBLISHED_ANALYTICS_SQL).items()
+    }
+    return frames, report_row_counts(spark, frames)
+
+
 # -------------------------------------------------------------------- top-k
 
 

@@ -77,3 +77,10 @@ def test_star_build_publishes_gated_tables(spark, scratch_dir):
     rebuilt = {(r.table_name, r.check_name, r.column_name): (r.observed, r.passed)
                for r in ST.quality_report(spark, root).collect()}
     assert published == rebuilt
+    from landfall.plans import analytics as AN
+    frames, report = AN.run_published_analytics(spark)
+    con = duck_for(root)
+    assert_same_rows(frames["top_origin_countries"], con, AN.TOP_ORIGIN_COUNTRIES_SQL)
+    assert_same_rows(frames["top_destination_cities"], con, AN.TOP_DESTINATION_CITIES_SQL)
+    assert_same_rows(frames["visa_reason_by_country"], con, AN.VISA_REASON_BY_COUNTRY_SQL)
+    assert {r.query_name for r in report.collect()} == set(frames)
