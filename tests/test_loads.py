@@ -10,6 +10,7 @@ import pytest
 from landfall.plans import feed as FD
 from landfall.plans import loads as LD
 from landfall.plans.dimensions import CLEAN_ARRIVALS_SQL
+from landfall.plans.fact_store import FactStore
 from landfall.plans.inputs import StarInputs
 from landfall.sources.tables import RawTables
 from tests.conftest import assert_same_rows, data_root, duck_for
@@ -88,3 +89,12 @@ def test_incremental_refresh_resumes_without_repeating(spark, base):
     assert resumed.run(feed) == len(pending)
     assert resumed.run(feed) == 0
     assert_same_rows(resumed.store.read(), duck_for(root), FD.INCREMENTAL_DAILY_REFRESH_SQL)
+
+
+def test_loading_export_by_export_equals_full_load(spark, base):
+    root = data_root("odd")
+    store = FactStore(spark, fresh(base) + "/fact")
+    files = [r.source_file for r in RawTables(spark, root).arrivals.select("source_file").distinct().collect()]
+    for name in sorted(files):
+        LD.reload_export(spark, root, store, name)
+    assert_same_rows(store.read(), duck_for(root), CLEAN_ARRIVALS_SQL)

@@ -72,6 +72,9 @@ def test_star_build_publishes_gated_tables(spark, scratch_dir):
     assert fact_cols[0] == "immigration_id" and len(fact_cols) == 29
     second = {r.table_name: r.row_count for r in ST.build_star_schema(spark, root, target=scratch_dir + "/star").collect()}
     assert second == first
+    slots = [spark.read.parquet(f"{scratch_dir}/star/{slot}/fact_immigration_events") for slot in ("slot_a", "slot_b")]
+    assert slots[0].exceptAll(slots[1].select(*slots[0].columns)).isEmpty()
+    assert slots[1].count() == slots[0].count()
     published = {(r.table_name, r.check_name, r.column_name): (r.observed, r.passed)
                  for r in ST.quality_report_published(spark).collect()}
     rebuilt = {(r.table_name, r.check_name, r.column_name): (r.observed, r.passed)
