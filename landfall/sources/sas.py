@@ -15,14 +15,20 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import ARRIVAL_COLUMNS
 
+# The task code of this module is shipped with each job, so executors need
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RAW_EXPORT_SCHEMA = ", ".join(
     ["_c0 string"] + [f"{c} string" for c in ARRIVAL_COLUMNS] + ["source_file string"]
 )
