@@ -260,11 +260,10 @@ def arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("i94port")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
-    # One row per port code: the total is a window over the port counts,
-    # never over arrival rows.
-    shares = counts.withColumn(
-        "share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy())
-    )
+    # The total is a scalar subquery over the port counts: Spark evaluates it
+    # once and uses it as a constant, with no single-partition step.
+    total = counts.agg(F.sum("arrivals")).scalar()
+    shares = counts.withColumn("share", F.col("arrivals") / total)
     ports = lookup_first(star.ports(), "port_code", ["port_city", "port_state"], "i94port")
     out = shares.join(broadcast_if_small(ports), "i94port", "left")
     return out.select("i94port", "port_city", "port_state", "arrivals", "share")
