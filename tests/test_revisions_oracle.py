@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from landfall.operators.merge import upsert
 from landfall.plans import revisions as RV
@@ -48,3 +50,22 @@ def test_upsert_is_idempotent_for_non_null_keys(spark):
     once = upsert(target, staged, ["k"])
     twice = upsert(once, staged, ["k"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+rows = st.lists(st.tuples(st.sampled_from(["A", "B", "C", None]), st.integers(0, 9)), max_size=8)
+
+
+@settings(max_examples=40, deadline=None)
+@given(rows, rows)
+def test_upsert_equals_delete_then_insert(spark, target_rows, staged_rows):
+    schema = "k string, v int"
+    target = spark.createDataFrame(target_rows, schema)
+    staged = spark.createDataFrame(staged_rows, schema)
+    staged_keys = {k for k, _ in staged_rows if k is not None}
+    want = [r for r in target_rows if r[0] is None or r[0] not in staged_keys] + list(staged_rows)
+
+    def order(t):
+        return (t[0] is None, t[0] or "", t[1])
+
+    got = sorted((tuple(r) for r in upsert(target, staged, ["k"]).collect()), key=order)
+    assert got == sorted(want, key=order)
