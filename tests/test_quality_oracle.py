@@ -87,3 +87,25 @@ def test_star_build_publishes_gated_tables(spark, scratch_dir):
     assert_same_rows(frames["top_destination_cities"], con, AN.TOP_DESTINATION_CITIES_SQL)
     assert_same_rows(frames["visa_reason_by_country"], con, AN.VISA_REASON_BY_COUNTRY_SQL)
     assert {r.query_name for r in report.collect()} == set(frames)
+
+
+def test_failed_gate_keeps_published_tables(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    good = data_root("sf0.001")
+    target = tempfile.mkdtemp(dir=scratch_dir)
+    ST.build_star_schema(spark, good, target=target, database="gated")
+    before = spark.table("gated.dim_arrival_modes").count()
+    assert before > 0
+    # A copy of the raw tables whose mode list is missing, so one dimension is empty.
+    broken = tempfile.mkdtemp(dir=scratch_dir)
+    for name in ("i94_arrivals", "arrival_feed_lines", "city_demographics"):
+        spark.read.parquet(os.path.join(good, f"{name}.parquet")).write.parquet(os.path.join(broken, f"{name}.parquet"))
+    lines = spark.read.parquet(os.path.join(good, "code_list_lines.parquet"))
+    lines.where(F.col("file_name") != "modes.txt").write.parquet(os.path.join(broken, "code_list_lines.parquet"))
+    with pytest.raises(QL.GateFailed):
+        ST.build_star_schema(spark, broken, target=target, database="gated")
+    assert spark.table("gated.dim_arrival_modes").count() == before
