@@ -178,7 +178,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     out = stacked.select(
         "_c.column_name",
         "_c.null_count",
-        (F.lit(100.0) * F.col("_c.null_count") / F.col("_rows")).alias("null_pct"),
+        F.try_divide(F.lit(100.0) * F.col("_c.null_count"), F.col("_rows")).alias("null_pct"),
     )
     return out.orderBy(F.desc("null_pct"), F.asc("column_name"))
 

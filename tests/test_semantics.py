@@ -47,3 +47,15 @@ def test_summary_distinct_keeps_conflicting_rows(spark):
     data = [tuple(r[k] for k in rows[0]) for r in same + other]
     out = cleaning.clean_city_summary(spark.createDataFrame(data, schema))
     assert out.count() == 2
+
+
+def test_profiles_of_an_empty_table(spark):
+    from landfall.plans import quality
+
+    empty = spark.createDataFrame([], "a string, b string")
+    rows = quality.null_profile(empty).collect()
+    assert [(r.column_name, r.null_count, r.null_pct) for r in rows] == [("a", 0, None), ("b", 0, None)]
+    counts = {r.table_name: r.passed for r in quality.table_row_counts({"t": empty}).collect()}
+    assert counts == {"t": False}
+    nulls = quality.required_column_nulls({"t": empty}, pairs=(("t", "a"),)).first()
+    assert nulls.null_count == 0 and nulls.passed
