@@ -17,7 +17,7 @@ _UNQUOTED = r'[^,"][^,]*+'
 WELL_FORMED_LINE = rf"^(?:{_QUOTED}|{_UNQUOTED})?(?:,(?:{_QUOTED}|{_UNQUOTED})?)*+\z"
 # One field preceded by its comma; a comma is prepended to the line so that
 # every field, the first and empty ones included, has one.
-FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def well_formed_sql(line: str) -> str:
