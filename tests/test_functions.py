@@ -130,3 +130,14 @@ def test_malformed_lines(spark):
     df = spark.createDataFrame([(v,) for v in bad + good], "line string")
     flags = [r[0] for r in df.select(F.expr(well_formed_sql("line"))).collect()]
     assert flags == [False, False, False, True, True]
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up update line whose middle field is several hundred thousand characters.
+    field = "x, \"\"y\"\" " * 50000
+    line = "a,\"" + field + "\",b"
+    row = spark.createDataFrame([(line,)], "line string").select(
+        F.expr(well_formed_sql("line")).alias("ok"), F.expr(csv_fields_sql("line")).alias("f")
+    ).first()
+    assert row.ok and row.f[0] == "a" and row.f[2] == "b"
+    assert row.f[1] == field.replace('""', '"')
