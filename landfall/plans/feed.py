@@ -16,8 +16,8 @@ from landfall.functions import to_code_sql, to_int_sql
 from landfall.operators.cleaning import ARRIVAL_COLUMNS, NATURAL_KEY, clean_arrivals
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.merge import MAX_BROADCAST_KEYS, append, delete_matching, staged_keys, upsert
-from landfall.plans.inputs import StarInputs
 from landfall.plans import sql_text as duck
+from landfall.plans.inputs import StarInputs
 from landfall.sources.feed import LINEAGE, bind_lines, field_sql, parsed_rows
 from landfall.sources.tables import RawTables
 
@@ -96,9 +96,7 @@ def stage(feed_lines: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS) -> tuple[
 
 def parse_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every well-formed update line bound to its own file's header."""
-    from landfall.sources.feed import parse_feed_lines as parse
-
-    return parse(RawTables(spark, root).feed_lines)
+    return parsed_rows(bind_lines(RawTables(spark, root).feed_lines))
 
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
