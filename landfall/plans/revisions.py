@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import cleaning
 from landfall.operators.merge import upsert
+from landfall.plans import quality
 from landfall.plans.inputs import DEMOGRAPHICS_REVISION_FILE, StarInputs
 from landfall.plans.sql_text import (
     clean_city_race_sql,
@@ -20,6 +21,7 @@ from landfall.plans.sql_text import (
     clean_ports_sql,
     clean_states_sql,
 )
+from landfall.plans.workspace import job_dir
 from landfall.sources import code_lists
 
 
@@ -81,3 +83,85 @@ UPSERT_CITY_SUMMARY_SQL = _upsert_sql(
 REPLACE_CITY_RACE_SQL = _upsert_sql(
     clean_city_race_sql(), clean_city_race_sql(DEMOGRAPHICS_REVISION_FILE), ["state_code", "city"]
 )
+
+
+# ------------------------------------------------- revisions of the published star
+
+# Published table, revision source, builder, and merge key of each revision.
+_PUBLISHED_REVISIONS = (
+    ("dim_countries", code_lists.COUNTRIES_REVISION_FILE, "list", cleaning.clean_countries, ["country_code"]),
+    ("dim_ports", code_lists.PORTS_REVISION_FILE, "list", cleaning.clean_ports, ["port_code"]),
+    ("dim_states", code_lists.STATES_REVISION_FILE, "list", cleaning.clean_states, ["state_code"]),
+    ("dim_cities_demographics_summary", DEMOGRAPHICS_REVISION_FILE, "summary", None, ["state_code", "city"]),
+    ("dim_cities_demographics_race", DEMOGRAPHICS_REVISION_FILE, "race", None, ["state_code", "city"]),
+)
+
+
+def _table_location(spark: SparkSession, qualified: str) -> str:
+    row = (
+        spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+        .where("col_name = 'Location'")
+        .select("data_type")
+        .first()
+    )
+    return row[0].rstrip("/")
+
+
+def apply_revisions_to_published(
+    spark: SparkSession,
+    root: str,
+    database: str = "production",
+    target: str | None = None,
+    tables: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Apply the revision files under ``root`` to the published dimensions.
+
+    Each revised table is merged (delete by key, insert every staged row),
+    written to the table's alternate revision folder, checked by the NULL
+    gate for its required columns, and only then repointed; a failed gate
+    leaves every published table as it was.  ``tables`` limits the run to
+    some of the revisable tables.  Returns ``table_name, row_count`` of the
+    revised tables.
+    """
+    base = (target or job_dir(spark, "published_revisions")).rstrip("/")
+    star = StarInputs(spark, root)
+    written = {}
+    for name, source, kind, builder, keys in _PUBLISHED_REVISIONS:
+        if tables is not None and name not in tables:
+            continue
+        if kind == "list":
+            staged = builder(star.list_lines(source))
+        elif kind == "summary":
+            staged = star.city_summary(source)
+        else:
+            staged = star.city_race(source)
+        qualified = f"{database}.{name}"
+        current = spark.table(qualified)
+        merged = upsert(current, staged, keys)
+        slot = "rev_b" if _table_location(spark, qualified).endswith("/rev_a") else "rev_a"
+        path = f"{base}/{name}/{slot}"
+        merged.write.mode("overwrite").parquet(path)
+        written[name] = (path, spark.read.parquet(path))
+    pairs = [(t, c) for t, c in quality.REQUIRED_COLUMNS if t in written]
+    quality.run_gate(
+        spark,
+        "gate_required_columns",
+        quality.required_column_nulls({t: df for t, (_, df) in written.items()}, pairs),
+    )
+    for name, (path, _) in written.items():
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    return quality.table_row_counts(
+        {name: spark.table(f"{database}.{name}") for name in written}
+    ).select("table_name", "row_count")
+
+
+# Row counts of the revised code-list dimensions after a full build.
+APPLY_LIST_REVISIONS_TO_PUBLISHED_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("dim_countries", UPSERT_COUNTRIES_SQL),
+        ("dim_ports", UPSERT_PORTS_SQL),
+        ("dim_states", UPSERT_STATES_SQL),
+    )
+)

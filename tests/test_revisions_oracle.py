@@ -69,3 +69,27 @@ def test_upsert_equals_delete_then_insert(spark, target_rows, staged_rows):
 
     got = sorted((tuple(r) for r in upsert(target, staged, ["k"]).collect()), key=order)
     assert got == sorted(want, key=order)
+
+
+def test_revisions_applied_to_published_star(spark, scratch_dir):
+    import tempfile
+
+    from landfall.plans import quality, star
+
+    root = data_root("sf0.01")
+    target = tempfile.mkdtemp(dir=scratch_dir)
+    star.build_star_schema(spark, root, target=target + "/star", database="revised")
+    lists = ("dim_countries", "dim_ports", "dim_states")
+    first = RV.apply_revisions_to_published(spark, root, "revised", target + "/rev", tables=lists)
+    assert_same_rows(first, duck_for(root), RV.APPLY_LIST_REVISIONS_TO_PUBLISHED_SQL)
+    assert_same_rows(spark.table("revised.dim_ports"), duck_for(root), RV.UPSERT_PORTS_SQL)
+    # Applying the same revisions again changes nothing for non-NULL keys.
+    again = RV.apply_revisions_to_published(spark, root, "revised", target + "/rev", tables=lists)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    # The demographics revision stages rows with a NULL state code, which the
+    # NULL gate refuses: nothing is repointed.
+    before = spark.table("revised.dim_cities_demographics_summary").count()
+    with pytest.raises(quality.GateFailed):
+        RV.apply_revisions_to_published(spark, root, "revised", target + "/rev")
+    assert spark.table("revised.dim_cities_demographics_summary").count() == before
+    assert_same_rows(spark.table("revised.dim_ports"), duck_for(root), RV.UPSERT_PORTS_SQL)
