@@ -602,3 +602,15 @@ ARRIVAL_STAR_VIEW_SQL = with_star(
     "clean_arrivals", "clean_countries", "clean_ports", "clean_arrival_modes", "clean_visa_intents",
     "clean_states", "clean_visa_types",
 )
+
+
+# Row counts of the three analytic queries.
+ANALYTICS_REPORT_SQL = (
+    f"SELECT 'top_origin_countries' AS query_name, count(*) AS row_count FROM ({TOP_ORIGIN_COUNTRIES_SQL}) "
+    f"UNION ALL SELECT 'top_destination_cities', count(*) FROM ({TOP_DESTINATION_CITIES_SQL}) "
+    f"UNION ALL SELECT 'visa_reason_by_country', count(*) FROM ({VISA_REASON_BY_COUNTRY_SQL})"
+)
+# Every raw demographic row of the smallest city name.
+CITY_DEMOGRAPHICS_LOOKUP_SQL = (
+    "SELECT * FROM city_demographics WHERE city = (SELECT min(city) FROM city_demographics)"
+)

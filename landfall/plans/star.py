@@ -309,3 +309,14 @@ CHECK_COLUMN_CONSTRAINTS_SQL = with_star(
     ),
     *_ALL_CTES,
 )
+# The quality report: emptiness, NULL, key and reference checks in one table.
+QUALITY_REPORT_SQL = (
+    f"SELECT table_name, 'nonempty' AS check_name, CAST(NULL AS VARCHAR) AS column_name, row_count AS observed, passed "
+    f"FROM ({GATE_TABLES_NONEMPTY_SQL}) "
+    f"UNION ALL SELECT table_name, 'no_nulls', column_name, null_count, passed FROM ({GATE_REQUIRED_COLUMNS_SQL}) "
+    f"UNION ALL SELECT table_name, 'unique_key', key_columns, excess_rows, excess_rows = 0 FROM ({CHECK_UNIQUE_KEYS_SQL}) "
+    "UNION ALL SELECT 'fact_immigration_events', 'foreign_key', c.column_name, "
+    "CAST(coalesce(o.n, 0) AS BIGINT), coalesce(o.n, 0) = 0 FROM (VALUES ('i94cit'), ('i94port'), ('i94mode'), ('i94visa')) "
+    f"AS c(column_name) LEFT JOIN (SELECT column_name, sum(fact_rows) AS n FROM ({CHECK_FOREIGN_KEYS_SQL}) GROUP BY 1) o "
+    "USING (column_name)"
+)

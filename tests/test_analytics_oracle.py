@@ -28,6 +28,8 @@ CASES = [
     (A.residence_differs_by_country, A.RESIDENCE_DIFFERS_BY_COUNTRY_SQL),
     (A.reused_admission_numbers, A.REUSED_ADMISSION_NUMBERS_SQL),
     (A.arrival_star_view, A.ARRIVAL_STAR_VIEW_SQL),
+    (A.analytics_report, A.ANALYTICS_REPORT_SQL),
+    (A.city_demographics_lookup, A.CITY_DEMOGRAPHICS_LOOKUP_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (ST.null_profile_arrivals, ST.NULL_PROFILE_ARRIVALS_SQL),
     (ST.describe_arrival_columns, ST.DESCRIBE_ARRIVAL_COLUMNS_SQL),
     (ST.check_column_constraints, ST.CHECK_COLUMN_CONSTRAINTS_SQL),
+    (ST.quality_report, ST.QUALITY_REPORT_SQL),
 ]
 
 
