@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.graph import min_label_components
 from landfall.plans.inputs import StarInputs
+from landfall.plans.sql_text import with_star
 from landfall.plans.workspace import shared_root
 
 
@@ -23,3 +24,16 @@ def link_admissions_by_service_number(spark: SparkSession, root: str) -> DataFra
     return labels.join(sizes, "label").select(
         "admnum", F.col("label").alias("group_admnum"), "group_size"
     )
+
+
+# Admission-number groups as a recursive transitive closure of shared
+# service numbers.
+LINK_ADMISSIONS_BY_SERVICE_NUMBER_SQL = with_star(
+    "SELECT a AS admnum, min(b) AS group_admnum, count(DISTINCT b) AS group_size FROM ("
+    "WITH RECURSIVE edges AS (SELECT DISTINCT admnum, insnum FROM clean_arrivals WHERE admnum IS NOT NULL), "
+    "pairs AS (SELECT DISTINCT x.admnum AS a, y.admnum AS b FROM edges x JOIN edges y ON x.insnum = y.insnum "
+    "WHERE x.insnum IS NOT NULL AND x.admnum <> y.admnum), "
+    "reach(a, b) AS (SELECT admnum, admnum FROM edges UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a) "
+    "SELECT a, b FROM reach) GROUP BY a",
+    "clean_arrivals",
+)

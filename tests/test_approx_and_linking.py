@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from landfall.plans import approx as AP
-from landfall.plans.linking import link_admissions_by_service_number
+from landfall.plans.linking import LINK_ADMISSIONS_BY_SERVICE_NUMBER_SQL, link_admissions_by_service_number
 from landfall.plans.sql_text import CLEAN_ARRIVALS_SQL
-from tests.conftest import data_root, duck_for
+from tests.conftest import assert_same_rows, data_root, duck_for
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -110,3 +110,10 @@ def test_linking_chain_of_made_up_numbers(spark):
     from landfall.operators.graph import min_label_components
     labels = min_label_components(spark.createDataFrame(rows, "admnum string, insnum string"), "admnum", "insnum")
     assert {r.label for r in labels.collect()} == {"A000"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_linking_matches_sql(spark, scale):
+    root = data_root(scale)
+    assert_same_rows(link_admissions_by_service_number(spark, root), duck_for(root),
+                     LINK_ADMISSIONS_BY_SERVICE_NUMBER_SQL)
