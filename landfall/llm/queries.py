@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import chat_format, line_dedup, packing, simhash, token_counts
+from landfall.llm import (
+    line_dedup,
+    packing,
+    piece_scan,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from landfall.llm.storage import new_folder
 from landfall.llm.tokenizer_files import default_file, read_tokenizer
+from landfall.llm.training import fold
 
 CONTEXT_TOKENS = 4096
 
@@ -43,3 +54,42 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(table(spark, root, "documents"), tokenizer, ids_as="crc32(ids) AS ids_crc32").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score, verdict and offending spans."""
+    docs = table(spark, root, "documents")
+    model = toxicity.train_toxicity_model(docs, table(spark, root, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity(model, F.col("text")).alias("found"))
+    held = fold("doc_id", toxicity.FOLDS) == toxicity.HELD_FOLD
+    verdict = (F.col("found.score") >= toxicity.REJECT_SCORE).cast("int")
+    return scored.select("doc_id", held.alias("held_out"), "found.score", verdict.alias("predicted"), "found.span_starts", "found.span_ends")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score and verdict."""
+    docs = table(spark, root, "documents")
+    model = quality_classifier.train_quality_model(docs, table(spark, root, "labels"))
+    scored = docs.select("doc_id", quality_classifier.quality_score(model, F.col("text")).alias("score"))
+    held = fold("doc_id", quality_classifier.FOLDS) == quality_classifier.HELD_FOLD
+    verdict = (F.col("score") >= quality_classifier.KEEP_SCORE).cast("int")
+    return scored.select("doc_id", held.alias("held_out"), "score", verdict.alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's rule counts and whether the rules keep it."""
+    docs = table(spark, root, "documents")
+    model = quality_rules.train_rule_model(docs, table(spark, root, "labels"))
+    return docs.select("doc_id", quality_rules.quality_rules(model, F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth id, among all rows."""
+    vectors = vector_search.usable_vectors(table(spark, root, "embeddings"))
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's piece ids by chunk, and the text they decode to."""
+    tokenizer = read_tokenizer(spark, default_file("piece_bpe_32k.model"))
+    return piece_scan.decode_chunks(piece_scan.encode_documents(table(spark, root, "documents"), tokenizer), tokenizer)

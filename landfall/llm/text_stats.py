@@ -14,7 +14,7 @@ import numpy as np
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
-HASH_BITS = 12
+HASH_BITS = 11
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -73,18 +73,18 @@ def _profile(codes: np.ndarray) -> np.ndarray:
 def ngram_features(data: bytes, hashes: np.ndarray) -> np.ndarray:
     """Hashed profile of word unigrams and bigrams, then of 1 to 3 bytes."""
     pairs = hashes[:-1] * np.uint64(0x100000001B3) + hashes[1:]
+    pairs[hashes[:-1] == hashes[1:]] = 1  # any word said twice in a row
     b = np.frombuffer(data, np.uint8).astype(np.uint64)
     chars = [b + np.uint64(1), b[:-1] + (b[1:] << np.uint64(8)) + np.uint64(1 << 20)]
     chars.append(b[:-2] + (b[1:-1] << np.uint64(8)) + (b[2:] << np.uint64(16)) + np.uint64(1 << 30))
     return np.concatenate([_profile(np.concatenate([hashes, pairs])), _profile(np.concatenate(chars))])
 
 
-def shape_features(text: str, data: bytes, words: list[bytes]) -> np.ndarray:
+def shape_features(data: bytes, words: list[bytes]) -> np.ndarray:
     """Byte shares and measures of repetition, word length and line length."""
     n, k = max(1, len(data)), max(1, len(words))
     shares = np.sqrt(np.bincount(np.frombuffer(data, np.uint8), minlength=256) / n)
     lines = data.count(b"\n") + 1
-    upper = sum(map(str.isupper, text[:0])) if not text else 0
     lengths = np.fromiter(map(len, words), np.float64, len(words)) if words else np.zeros(1)
     measures = [
         len(set(words)) / k,
