@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.storage import stored
 from landfall.llm.training import calibration, labelled_sample, sigmoid
 
 FOLDS, HELD_FOLD = 4, 2
@@ -25,6 +26,7 @@ CRF_DOCUMENTS = 600
 MAX_CRF_CHARS = 3000
 REJECT_SCORE = 0.3
 MIN_EVIDENCE = 12.0
+MIN_TOXIC_DOCUMENTS = 4
 MIN_TOXIC_SHARE = 0.9
 SPAN_CHANCE = 0.5
 FEATURE_BITS = 18
@@ -35,9 +37,9 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def word_forms(word: str) -> list[str]:
-    """The word's letters in lower case, and its beginnings of 4 to 6 letters."""
+    """The word's letters in lower case, and its beginnings of 4 to 8 letters."""
     letters = _NOT_LETTERS.sub("", word.lower())
-    return [letters, *(letters[:n] + "-" for n in (4, 5, 6) if len(letters) > n)] if letters else []
+    return [letters, *(letters[:n] + "-" for n in range(4, 9) if len(letters) > n)] if letters else []
 
 
 def toxic_forms(sample: DataFrame) -> list[str]:
@@ -58,17 +60,28 @@ def toxic_forms(sample: DataFrame) -> list[str]:
             yield pd.DataFrame(rows, columns=["sketch", "label", "forms"])
 
     docs = sample.select("text", "label").mapInPandas(forms, "sketch bigint, label int, forms array<string>")
-    docs = docs.dropDuplicates(["sketch", "label"])
-    counts = docs.selectExpr("explode(forms) AS form", "label").groupBy("form").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
-    total = sample.agg(F.avg("label")).first()[0] or 0.5
-    evidence = (
-        f"toxic * ln(toxic / ((toxic + clean) * {total})) "
-        f"+ if(clean > 0, clean * ln(clean / ((toxic + clean) * {max(1e-9, 1 - total)})), 0)"
-    )
-    found = counts.where(f"toxic > 0 AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean) AND {evidence} >= {MIN_EVIDENCE}")
-    return sorted(row["form"] for row in found.select("form").collect())
+    docs = stored(docs.dropDuplicates(["sketch", "label"]))
+    found: list[str] = []
+    while True:
+        told = F.arrays_overlap("forms", F.lit(found).cast("array<string>")) & (F.col("label") == 1)
+        left = docs.where(~told)
+        total = left.agg(F.avg("label")).first()[0] or 0.0
+        if not 0 < total < 1:
+            return found
+        counts = left.selectExpr("explode(forms) AS form", "label").groupBy("form").agg(
+            F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+        )
+        evidence = (
+            f"toxic * ln(toxic / ((toxic + clean) * {total})) "
+            f"+ if(clean > 0, clean * ln(clean / ((toxic + clean) * {1 - total})), 0)"
+        )
+        new = counts.where(
+            f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic >= {MIN_TOXIC_SHARE} * (toxic + clean) AND {evidence} >= {MIN_EVIDENCE}"
+        )
+        forms_found = [row["form"] for row in new.select("form").collect()]
+        if not forms_found:
+            return found
+        found = sorted({*found, *forms_found})
 
 
 class Chains:
