@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.storage import stored
+from landfall.llm.storage import bound_batches, stored
 from landfall.llm.tokenizer_files import TokenizerFile
 
 SEQUENCE_TOKENS = 2048
@@ -208,6 +208,7 @@ def pack_documents(
     ``offset`` and the SQL expression ``ids_as`` over ``ids``, the piece's ids
     as little-endian 32-bit bytes.
     """
+    bound_batches(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer, sequence_tokens, end_id)
     kept = pieces.selectExpr("doc_id", "start", "length", "doc_tokens", ids_as, "task", "nth")
     return place_pieces(stored(kept), sequence_tokens)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.storage import stored
+from landfall.llm.storage import bound_batches, stored
 from landfall.llm.tokenizer_files import TokenizerFile
 
 CHUNK_CHARS = 16_384
@@ -202,6 +202,7 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, chunk_chars: int
 
     Returns ``doc_id``, ``chunk`` (from 0) and ``ids``.
     """
+    bound_batches(docs.sparkSession)
     out = "doc_id bigint, chunk int, ids array<int>"
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 

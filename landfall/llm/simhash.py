@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import components
-from landfall.llm.storage import stored
+from landfall.llm.storage import bound_batches, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -124,6 +124,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     more than a single text.  Rows without a ``doc_id`` are left out; other
     columns are ignored and an empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     prints = stored(fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     groups = components(fingerprint_links(distinct, max_bits))

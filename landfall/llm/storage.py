@@ -7,6 +7,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send at most a thousand texts at once to the session's Python tasks.
+
+    The usual ten thousand rows of whole documents would fill a task's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_PER_BATCH:
+        spark.conf.set(key, TEXTS_PER_BATCH)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's ``spark.checkpoint.dir``.
 

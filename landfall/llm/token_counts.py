@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.storage import bound_batches
 from landfall.llm.tokenizer_files import TokenizerFile
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -55,6 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     gives an empty result.  Returns ``doc_id``, ``n_bytes`` and ``n_tokens``;
     other columns of ``docs`` are ignored.
     """
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text")).withColumn("content", F.unhex(F.md5("text")))

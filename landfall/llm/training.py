@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.storage import bound_batches
+
 _STEPS = 1 << 30
 
 
@@ -34,6 +36,7 @@ def labelled_sample(
     0 and 1 are no labels, and a document labelled both ways counts as 1.
     Texts over ``max_chars`` take no part in training.
     """
+    bound_batches(docs.sparkSession)
     known = (
         labels.where(F.col(target).isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_fold))
         .groupBy("doc_id").agg(F.max(target).cast("int").alias("label"))
