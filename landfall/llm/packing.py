@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,12 @@ BATCH_CHARS = 4_000_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, nth bigint"
 
 
+# A full stop or comma that ends a word is a token of its own.
+_WORD_END = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
+
+
 class WordEncoder:
-    """Ids of whole texts for a tokenizer that drops white space.
+    """Ids of whole texts for a tokenizer that drops white space and case.
 
     No token spans white space, so each distinct word is encoded once and a
     text's ids are those of its words in order, as little-endian 32-bit bytes.
@@ -36,6 +41,10 @@ class WordEncoder:
         self.mark = mark.content
         self.known: dict[bytes, bytes] = {}
 
+    def words(self, data: bytes) -> list[bytes]:
+        """Parts of a text to encode alone; added tokens keep their case."""
+        return data.split() if b"<|" in data else _WORD_END.sub(rb"\1 \2", data.lower()).split()
+
     def learn(self, words: set[bytes]) -> None:
         """Encode many words in one call, a special token between them."""
         plain, odd = [], []
@@ -56,7 +65,7 @@ class WordEncoder:
             self.known[word] = np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode("utf-8").split() for text in texts]
+        split = [self.words(text.encode("utf-8")) for text in texts]
         if len(self.known) > self.LIMIT:
             self.known.clear()
         new = set().union(*split).difference(self.known)
