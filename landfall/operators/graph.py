@@ -14,12 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def min_label_components(
-    edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def min_label_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """``node, label``: each node's label is the least node of its component.
 
     ``edges`` holds (``node``, ``via``) pairs; nodes without a ``via`` are
@@ -28,11 +24,13 @@ def min_label_components(
     edges = edges.select(node, via).distinct()
     linked = edges.where(F.col(via).isNotNull()).checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_label = (
             linked.join(labels, node)
             .groupBy(via)
             .agg(F.min("label").alias("_via_label"))
+            # Read from storage, a widely shared ``via`` can be split over tasks.
+            .checkpoint()
         )
         reach = (
             linked.join(via_label, via)
@@ -52,4 +50,3 @@ def min_label_components(
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")

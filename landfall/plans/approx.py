@@ -16,9 +16,8 @@ from landfall.plans.inputs import StarInputs
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
-# Frequent-items sketch: items reported and items tracked per sketch.
-HEAVY_TOP_K = 200
-HEAVY_TRACKED = 10_000
+# Frequent-items sketch: items tracked for each item that can reach the share.
+HEAVY_TRACKED = 50
 
 
 def approx_distinct_admissions_by_port(spark: SparkSession, root: str) -> DataFrame:
@@ -50,13 +49,14 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float) -> DataFrame
     """Values of ``column`` whose estimated share of non-NULL rows reaches
     ``min_share``, with that share, from one frequent-items sketch.
 
-    The sketch's count error is below 4 rows in 10,000, so comparing the
-    estimate with ``min_share`` keeps every value at or above the share
-    and none far below it.
+    At most ``1 / min_share`` values can reach the share, so the sketch reports
+    that many and tracks a multiple of them: its count error stays a few
+    hundredths of the share, whatever the share is.
     """
+    most = int(1 / min_share) + 1
     rows = values.where(F.col(column).isNotNull())
     agg = rows.agg(
-        F.expr(f"approx_top_k({column}, {HEAVY_TOP_K}, {HEAVY_TRACKED})").alias("_top"),
+        F.expr(f"approx_top_k({column}, {2 * most}, {HEAVY_TRACKED * most})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),
     )
     items = agg.select(F.explode("_top").alias("_t"), "_n")

@@ -97,13 +97,13 @@ def deduplicate_arrivals(spark: SparkSession, root: str) -> DataFrame:
     the restatement (largest row index).
     """
     raw = StarInputs(spark, root).raw.arrivals
-    cleaned = _clean(raw.withColumn("_row_index", to_int("_c0")), carry=("_row_index",))
+    cleaned = _clean(raw.withColumn("_row_index", F.expr("try_cast(try_cast(_c0 AS DOUBLE) AS BIGINT)")), carry=("_row_index",))
     return latest_per_key(cleaned, "_row_index")
 
 
 DEDUPLICATE_ARRIVALS_SQL = (
     "SELECT " + ", ".join(ARRIVAL_COLUMNS) + " FROM ("
-    + clean_arrivals_sql(carry=("try_cast(trunc(try_cast(_c0 AS DOUBLE)) AS INTEGER) AS _row_index",))
+    + clean_arrivals_sql(carry=("try_cast(trunc(try_cast(_c0 AS DOUBLE)) AS BIGINT) AS _row_index",))
     + ") WHERE i94yr IS NOT NULL AND i94mon IS NOT NULL AND cicid IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY i94yr, i94mon, cicid ORDER BY _row_index DESC) = 1"
 )

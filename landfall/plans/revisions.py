@@ -25,39 +25,46 @@ from landfall.plans.workspace import job_dir
 from landfall.sources import code_lists
 
 
+def _replaced(spark: SparkSession, name: str, merged: DataFrame) -> DataFrame:
+    """Write a merged dimension as the table's new version and read it back."""
+    path = f"{job_dir(spark, 'revised_dimensions')}/{name}"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_countries(spark: SparkSession, root: str) -> DataFrame:
     """Country dimension with the country list revision applied by code."""
     star = StarInputs(spark, root)
     staged = cleaning.clean_countries(star.list_lines(code_lists.COUNTRIES_REVISION_FILE))
-    return upsert(star.countries(), staged, ["country_code"])
+    return _replaced(spark, "countries", upsert(star.countries(), staged, ["country_code"]))
 
 
 def upsert_ports(spark: SparkSession, root: str) -> DataFrame:
     """Port dimension with the port list revision applied by port code."""
     star = StarInputs(spark, root)
     staged = cleaning.clean_ports(star.list_lines(code_lists.PORTS_REVISION_FILE))
-    return upsert(star.ports(), staged, ["port_code"])
+    return _replaced(spark, "ports", upsert(star.ports(), staged, ["port_code"]))
 
 
 def upsert_states(spark: SparkSession, root: str) -> DataFrame:
     """State dimension with the state list revision applied by state code."""
     star = StarInputs(spark, root)
     staged = cleaning.clean_states(star.list_lines(code_lists.STATES_REVISION_FILE))
-    return upsert(star.states(), staged, ["state_code"])
+    return _replaced(spark, "states", upsert(star.states(), staged, ["state_code"]))
 
 
 def upsert_city_summary(spark: SparkSession, root: str) -> DataFrame:
     """City summary with the demographics revision applied on (state, city)."""
     star = StarInputs(spark, root)
     staged = star.city_summary(DEMOGRAPHICS_REVISION_FILE)
-    return upsert(star.city_summary(), staged, ["state_code", "city"])
+    return _replaced(spark, "city_summary", upsert(star.city_summary(), staged, ["state_code", "city"]))
 
 
 def replace_city_race(spark: SparkSession, root: str) -> DataFrame:
     """Race rows with the revision applied: a staged city replaces all its races."""
     star = StarInputs(spark, root)
     staged = star.city_race(DEMOGRAPHICS_REVISION_FILE)
-    return upsert(star.city_race(), staged, ["state_code", "city"])
+    return _replaced(spark, "city_race", upsert(star.city_race(), staged, ["state_code", "city"]))
 
 
 def _upsert_sql(target: str, staged: str, keys: list[str]) -> str:

@@ -8,6 +8,8 @@ workspace fall back to a folder under the warehouse default.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _APP_FOLDER = "landfall"
@@ -23,5 +25,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """The folder of one job's tables inside the shared root."""
-    return f"{shared_root(spark)}/{_APP_FOLDER}/{job}"
+    """A new folder for one run of a job inside the shared root.
+
+    Runs never share a folder, so one run's tables outlive the next.  Jobs that
+    continue earlier state take their folder as an argument.
+    """
+    return f"{shared_root(spark)}/{_APP_FOLDER}/{job}/{uuid.uuid4().hex}"

@@ -29,13 +29,18 @@ FEED_SCHEMA = (
 def read_feed_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Update lines landing as parquet files in ``folder``, as a stream."""
+    """Update lines landing as parquet files in ``folder`` (or one file), as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def _feed_path(root: str) -> str:
+    """The feed table, one file or a folder of parts: a pattern matches both."""
+    return f"{root}/{FEED_LINES}.{{parquet}}"
+
+
 def _run(writer, checkpoint: str, available_now: bool):
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -78,7 +83,7 @@ def stream_feed_to_fact(spark: SparkSession, root: str, target: str | None = Non
     folder = (target or job_dir(spark, "stream_feed_to_fact")).rstrip("/")
     refresh = DailyRefresh(spark, f"{folder}/state")
     refresh.reset(StarInputs(spark, root).arrivals())
-    lines = read_feed_stream(spark, root, f"{FEED_LINES}.parquet")
+    lines = read_feed_stream(spark, _feed_path(root))
     keep_fact_merged(lines, refresh, f"{folder}/checkpoint_{_fresh_suffix(spark)}")
     return refresh.store.read()
 
@@ -125,7 +130,7 @@ def stream_feed_daily_counts(spark: SparkSession, root: str, target: str | None
     """Streaming count of staged update rows per delivery day and port."""
     folder = (target or job_dir(spark, "stream_feed_daily_counts")).rstrip("/")
     run = _fresh_suffix(spark)
-    lines = read_feed_stream(spark, root, f"{FEED_LINES}.parquet")
+    lines = read_feed_stream(spark, _feed_path(root))
     count_staged_by_day(lines, f"{folder}/counts_{run}", f"{folder}/checkpoint_{run}")
     return daily_counts(spark, f"{folder}/counts_{run}")
 
@@ -160,7 +165,7 @@ def stream_late_file_alerts(spark: SparkSession, root: str, target: str | None =
     """Late update files, written once each by a stream to a parquet sink."""
     folder = (target or job_dir(spark, "stream_late_file_alerts")).rstrip("/")
     run = _fresh_suffix(spark)
-    lines = read_feed_stream(spark, root, f"{FEED_LINES}.parquet")
+    lines = read_feed_stream(spark, _feed_path(root))
     sink = f"{folder}/alerts_{run}"
     writer = late_files(lines).writeStream.format("parquet").option("path", sink)
     _run(writer.outputMode("append"), f"{folder}/checkpoint_{run}", True)
