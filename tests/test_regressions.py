@@ -55,7 +55,7 @@ def test_a_smaller_input_replaces_the_whole_table(spark):
 
 
 def test_a_stream_reads_a_feed_stored_in_parts(spark):
-    root, folder = data_root("sf0.001"), tempfile.mkdtemp()
+    root, folder = data_root("sf0.01"), tempfile.mkdtemp()
     spark.read.parquet(f"{root}/arrival_feed_lines.parquet").repartition(3).write.parquet(f"{folder}/arrival_feed_lines.parquet")
     whole, parts = (sorted(map(tuple, feed_stream.stream_late_file_alerts(spark, r).collect())) for r in (root, folder))
     assert whole and whole == parts
