@@ -21,8 +21,8 @@ BATCH_CHARS = 4_000_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, nth bigint"
 
 
-# A full stop or comma that ends a word is a token of its own.
-_WORD_END = re.compile(rb"([a-z])([.,])(?=[ \n]|$)")
+# Punctuation that ends a word after a letter (ASCII or Latin-1) is encoded apart.
+_WORD_END = re.compile(rb"([a-z]|\xc3[\xa0-\xb6\xb8-\xbf])([!-/:-@\[-`{-~]+)(?=[ \n]|$)")
 
 
 class WordEncoder:
@@ -32,7 +32,7 @@ class WordEncoder:
     text's ids are those of its words in order, as little-endian 32-bit bytes.
     """
 
-    LIMIT = 2_000_000
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -54,7 +54,7 @@ class WordEncoder:
         for start in range(0, len(plain), 20_000):
             part = plain[start : start + 20_000]
             joined = self.mark.join(text for _, text in part)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
             data, begin = ids.tobytes(), 0
             for (word, _), end in zip(part, ends.tolist(), strict=True):
@@ -73,6 +73,21 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def worker_encoder(tokenizer: TokenizerFile) -> WordEncoder:
+    """The tokenizer's encoder of this Python worker.
+
+    Spark gives a worker many tasks in turn, and each finds the words that the
+    ones before it have met.
+    """
+    if tokenizer.digest not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer.digest] = WordEncoder(tokenizer.load())
+    return _encoders[tokenizer.digest]
+
+
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, sequence_tokens: int, end_id: int) -> DataFrame:
     """Documents' ids, each closed by ``end_id``, cut where a sequence is full.
 
@@ -82,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, sequence_tokens: int
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task = WordEncoder(tokenizer.load()), TaskContext.get().partitionId()
+        encoder, task = worker_encoder(tokenizer), TaskContext.get().partitionId()
         numbered = np.zeros(sequence_tokens + 1, np.int64)
         for batch in batches:
             rows, held, size = [], [], 0
