@@ -103,12 +103,14 @@ def fact_file_round_trip(
     """The cleaned fact exported as pipe-separated files and bulk-loaded back.
 
     Exercises the text export and the tolerant load end to end; the loaded
-    rows equal the fact with blank text read as NULL.
+    rows equal the fact with blank text read as NULL.  Lines rejected within
+    the error budget are kept in the job's ``rejects`` table.
     """
     folder = (target or job_dir(spark, "fact_file_round_trip")).rstrip("/")
     fact = StarInputs(spark, root).arrivals()
     export_fact_files(fact, f"{folder}/files")
-    loaded, _ = load_fact_files(spark, f"{folder}/files", fact.schema, max_errors=max_errors)
+    loaded, rejects = load_fact_files(spark, f"{folder}/files", fact.schema, max_errors=max_errors)
+    rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
     return loaded
 
 

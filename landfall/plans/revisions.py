@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import cleaning
-from landfall.operators.merge import upsert
+from landfall.operators.merge import staged_keys, upsert
 from landfall.plans import quality
-from landfall.plans.inputs import DEMOGRAPHICS_REVISION_FILE, StarInputs
+from landfall.plans.inputs import DEMOGRAPHICS_FILE, DEMOGRAPHICS_REVISION_FILE, StarInputs
 from landfall.plans.sql_text import (
     clean_city_race_sql,
     clean_city_summary_sql,
@@ -104,6 +104,46 @@ _PUBLISHED_REVISIONS = (
 )
 
 
+def _staged_revision(star: StarInputs, source: str, kind: str, builder) -> DataFrame:
+    if kind == "list":
+        return builder(star.list_lines(source))
+    return star.city_summary(source) if kind == "summary" else star.city_race(source)
+
+
+def revise_dimensions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the revision files to each dimension that still passes its gates.
+
+    The dimensions are written under ``target``, then each is merged with its
+    revision into a table of its own.  The merged table is published if it has
+    rows and no NULL in its required columns; otherwise the earlier one stays,
+    whatever happens to the others.  ``target``/published names the path of
+    every table now in force.  Returns one row per table with its rows before,
+    removed, inserted and after.
+    """
+    folder = (target or job_dir(spark, "revise_dimensions")).rstrip("/")
+    star = StarInputs(spark, root)
+    report, published = [], []
+    for name, source, kind, builder, keys in _PUBLISHED_REVISIONS:
+        paths = {step: f"{folder}/{name}/{step}" for step in ("earlier", "staged", "merged")}
+        full = star.dimension(name) if kind == "list" else _staged_revision(star, DEMOGRAPHICS_FILE, kind, builder)
+        full.write.parquet(paths["earlier"])
+        _staged_revision(star, source, kind, builder).write.parquet(paths["staged"])
+        earlier, staged = spark.read.parquet(paths["earlier"]), spark.read.parquet(paths["staged"])
+        upsert(earlier, staged, keys).write.parquet(paths["merged"])
+        missing = " OR ".join(f"{c} IS NULL" for t, c in quality.REQUIRED_COLUMNS if t == name) or "false"
+        rows, nulls = spark.read.parquet(paths["merged"]).selectExpr("count(*)", f"count_if({missing})").first()
+        before, inserted = earlier.count(), staged.count()
+        removed = earlier.join(staged_keys(staged, keys), keys, "left_semi").count()
+        passed = rows > 0 and nulls == 0
+        report.append((name, before, removed, inserted, passed, rows if passed else before))
+        published.append((name, paths["merged" if passed else "earlier"]))
+    spark.createDataFrame(published, "table_name string, path string").coalesce(1).write.parquet(f"{folder}/published")
+    return spark.createDataFrame(
+        report,
+        "table_name string, rows_before bigint, rows_removed bigint, rows_inserted bigint, published boolean, rows_after bigint",
+    )
+
+
 def _table_location(spark: SparkSession, qualified: str) -> str:
     row = (
         spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
@@ -136,12 +176,7 @@ def apply_revisions_to_published(
     for name, source, kind, builder, keys in _PUBLISHED_REVISIONS:
         if tables is not None and name not in tables:
             continue
-        if kind == "list":
-            staged = builder(star.list_lines(source))
-        elif kind == "summary":
-            staged = star.city_summary(source)
-        else:
-            staged = star.city_race(source)
+        staged = _staged_revision(star, source, kind, builder)
         qualified = f"{database}.{name}"
         current = spark.table(qualified)
         merged = upsert(current, staged, keys)
@@ -163,6 +198,32 @@ def apply_revisions_to_published(
     ).select("table_name", "row_count")
 
 
+
+
+def _revision_report_sql(name: str, clean_sql, source: str, keys: list[str]) -> str:
+    target, staged = clean_sql(), clean_sql(source)
+    cond = " AND ".join(f"s.{k} = t.{k}" for k in keys)
+    missing = " OR ".join(f"{c} IS NULL" for t, c in quality.REQUIRED_COLUMNS if t == name) or "false"
+    return (
+        f"SELECT '{name}' AS table_name, b AS rows_before, r AS rows_removed, i AS rows_inserted, "
+        "n = 0 AND b - r + i > 0 AS published, CASE WHEN n = 0 AND b - r + i > 0 THEN b - r + i ELSE b END AS rows_after "
+        f"FROM (SELECT (SELECT count(*) FROM ({target})) AS b, (SELECT count(*) FROM ({staged})) AS i, "
+        f"(SELECT count(*) FROM ({target}) t WHERE EXISTS (SELECT 1 FROM ({staged}) s WHERE {cond})) AS r, "
+        f"(SELECT count(*) FROM ({_upsert_sql(target, staged, keys)}) WHERE {missing}) AS n)"
+    )
+
+
+# Rows of each dimension before and after its revision, and whether it passed.
+REVISE_DIMENSIONS_SQL = " UNION ALL ".join(
+    _revision_report_sql(*of)
+    for of in (
+        ("dim_countries", clean_countries_sql, code_lists.COUNTRIES_REVISION_FILE, ["country_code"]),
+        ("dim_ports", clean_ports_sql, code_lists.PORTS_REVISION_FILE, ["port_code"]),
+        ("dim_states", clean_states_sql, code_lists.STATES_REVISION_FILE, ["state_code"]),
+        ("dim_cities_demographics_summary", clean_city_summary_sql, DEMOGRAPHICS_REVISION_FILE, ["state_code", "city"]),
+        ("dim_cities_demographics_race", clean_city_race_sql, DEMOGRAPHICS_REVISION_FILE, ["state_code", "city"]),
+    )
+)
 # Row counts of the revised code-list dimensions after a full build.
 APPLY_LIST_REVISIONS_TO_PUBLISHED_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"

@@ -10,8 +10,6 @@ the last committed batch; each sink is written so that replaying a batch
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +77,16 @@ def keep_fact_merged(
 
 
 def stream_feed_to_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Fact table kept merged by a stream of the update lines under ``root``."""
+    """Fact table kept merged by a stream of the update lines under ``root``.
+
+    This and the other jobs here continue where the last run with the same
+    ``target`` stopped; without one they start anew.
+    """
     folder = (target or job_dir(spark, "stream_feed_to_fact")).rstrip("/")
     refresh = DailyRefresh(spark, f"{folder}/state")
-    refresh.reset(StarInputs(spark, root).arrivals())
+    refresh.start(StarInputs(spark, root).arrivals())
     lines = read_feed_stream(spark, _feed_path(root))
-    keep_fact_merged(lines, refresh, f"{folder}/checkpoint_{_fresh_suffix(spark)}")
+    keep_fact_merged(lines, refresh, f"{folder}/checkpoint")
     return refresh.store.read()
 
 
@@ -129,10 +131,9 @@ def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_daily_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Streaming count of staged update rows per delivery day and port."""
     folder = (target or job_dir(spark, "stream_feed_daily_counts")).rstrip("/")
-    run = _fresh_suffix(spark)
     lines = read_feed_stream(spark, _feed_path(root))
-    count_staged_by_day(lines, f"{folder}/counts_{run}", f"{folder}/checkpoint_{run}")
-    return daily_counts(spark, f"{folder}/counts_{run}")
+    count_staged_by_day(lines, f"{folder}/counts", f"{folder}/checkpoint")
+    return daily_counts(spark, f"{folder}/counts")
 
 
 # ------------------------------------------------------------ late files
@@ -164,19 +165,13 @@ def late_files(lines: DataFrame) -> DataFrame:
 def stream_late_file_alerts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Late update files, written once each by a stream to a parquet sink."""
     folder = (target or job_dir(spark, "stream_late_file_alerts")).rstrip("/")
-    run = _fresh_suffix(spark)
     lines = read_feed_stream(spark, _feed_path(root))
-    sink = f"{folder}/alerts_{run}"
+    sink = f"{folder}/alerts"
     writer = late_files(lines).writeStream.format("parquet").option("path", sink)
-    _run(writer.outputMode("append"), f"{folder}/checkpoint_{run}", True)
+    _run(writer.outputMode("append"), f"{folder}/checkpoint", True)
     return spark.read.parquet(sink).select("file_name", "named_day", "delivered_at", "days_late")
 
 
-def _fresh_suffix(spark: SparkSession) -> str:
-    """A name unique to this run, so each run starts its own stream state."""
-    return uuid.uuid4().hex
-
-
 __all__ = [
     "read_feed_stream",
     "keep_fact_merged",

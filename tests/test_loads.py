@@ -91,6 +91,21 @@ def test_incremental_refresh_resumes_without_repeating(spark, base):
     assert_same_rows(resumed.store.read(), duck_for(root), FD.INCREMENTAL_DAILY_REFRESH_SQL)
 
 
+def test_stopped_refresh_continues_with_the_files_left(spark, base):
+    root = data_root("odd")
+    folder = fresh(base)
+    feed = RawTables(spark, root).feed_lines
+    stopped = LD.DailyRefresh(spark, folder)
+    stopped.start(StarInputs(spark, root).arrivals())
+    stopped.run(feed, max_files=1)
+    first = stopped.applied().first()
+    got = LD.incremental_daily_refresh(spark, root, target=folder, files_per_commit=50)
+    assert_same_rows(got, duck_for(root), FD.INCREMENTAL_DAILY_REFRESH_SQL)
+    assert stopped.pending(feed) == []
+    log = spark.read.parquet(folder + "/applied_files").where(f"file_name = '{first.file_name}'").collect()
+    assert [row.applied_at for row in log] == [first.applied_at]
+
+
 def test_loading_export_by_export_equals_full_load(spark, base):
     root = data_root("odd")
     store = FactStore(spark, fresh(base) + "/fact")

@@ -71,6 +71,18 @@ def test_upsert_equals_delete_then_insert(spark, target_rows, staged_rows):
     assert got == sorted(want, key=order)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_each_dimension_is_revised_if_it_passes(spark, scratch_dir, scale):
+    import tempfile
+
+    root, target = data_root(scale), tempfile.mkdtemp(dir=scratch_dir)
+    got = RV.revise_dimensions(spark, root, target)
+    assert_same_rows(got, duck_for(root), RV.REVISE_DIMENSIONS_SQL)
+    paths = {row.table_name: row.path for row in spark.read.parquet(target + "/published").collect()}
+    for row in got.collect():
+        assert spark.read.parquet(paths[row.table_name]).count() == row.rows_after
+
+
 def test_revisions_applied_to_published_star(spark, scratch_dir):
     import tempfile
 

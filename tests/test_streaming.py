@@ -57,6 +57,20 @@ def test_stream_to_fact_survives_restart(spark, workdir, scale):
     assert_same_rows(refresh.store.read(), duck_for(root), FS.STREAM_FEED_TO_FACT_SQL)
 
 
+def test_older_files_landing_later_leave_newer_records(spark, workdir):
+    root = data_root("odd")
+    folder = tempfile.mkdtemp(dir=workdir)
+    landing = os.path.join(folder, "landing")
+    os.makedirs(landing)
+    refresh = DailyRefresh(spark, os.path.join(folder, "state"))
+    refresh.start(StarInputs(spark, root).arrivals())
+    files = ordered_files(root)
+    for part in (files[len(files) // 2 :], files[: len(files) // 2]):
+        land_files(root, landing, part)
+        FS.keep_fact_merged(FS.read_feed_stream(spark, landing), refresh, os.path.join(folder, "checkpoint"))
+    assert_same_rows(refresh.store.read(), duck_for(root), FS.STREAM_FEED_TO_FACT_SQL)
+
+
 def test_daily_counts_survive_restart(spark, workdir):
     root = data_root("sf0.01")
     folder = tempfile.mkdtemp(dir=workdir)
