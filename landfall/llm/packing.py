@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.llm.storage import bound_batches, stored
 from landfall.llm.tokenizer_files import TokenizerFile
@@ -21,15 +25,17 @@ BATCH_CHARS = 4_000_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, nth bigint"
 
 
-# Punctuation that ends a word after a letter (ASCII or Latin-1) is encoded apart.
-_WORD_END = re.compile(rb"([a-z]|\xc3[\xa0-\xb6\xb8-\xbf])([!-/:-@\[-`{-~]+)(?=[ \n]|$)")
+# Lower-case letters of ASCII and Latin-1, then any ASCII punctuation.
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
-    """Ids of whole texts for a tokenizer that drops white space and case.
+    """Ids of whole texts for a byte-level tokenizer of lower-cased words.
 
-    No token spans white space, so each distinct word is encoded once and a
-    text's ids are those of its words in order, as little-endian 32-bit bytes.
+    No token of such a tokenizer spans white space or joins a letter to
+    punctuation behind it.  Each distinct word is therefore encoded once, and
+    a text's ids are those of its words in order, as little-endian 32-bit
+    bytes.
     """
 
     LIMIT = 1_000_000
@@ -39,38 +45,56 @@ class WordEncoder:
         added = tokenizer.get_added_tokens_decoder()
         self.mark_id, mark = max(added.items())
         self.mark = mark.content
-        self.known: dict[bytes, bytes] = {}
-
-    def words(self, data: bytes) -> list[bytes]:
-        """Parts of a text to encode alone; added tokens keep their case."""
-        return data.split() if b"<|" in data else _WORD_END.sub(rb"\1 \2", data.lower()).split()
-
-    def learn(self, words: set[bytes]) -> None:
+        self.known: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xDF, 0x100)}
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words: plain ones by the merge rules alone."""
+        split = {word: _PLAIN_WORD.fullmatch(word) for word in words}
+        ends = {match[2] for match in split.values() if match}
+        self.learn_any([*ends.difference(self.known), *(word for word, match in split.items() if not match)])
+        merged = self.tokenizer.model.tokenize
+        for word, match in split.items():
+            if match:
+                ids = array("I", [token.id for token in merged(match[1].translate(self.letters))])
+                self.known[word] = ids.tobytes() + self.known[match[2]]
+
+    def learn_any(self, words: list[str]) -> None:
         """Encode many words in one call, a special token between them."""
-        plain, odd = [], []
-        for word in words:
-            text = word.decode("utf-8")
-            (odd if self.mark in text else plain).append((word, text))
+        plain = [word for word in words if self.mark not in word]
         for start in range(0, len(plain), 20_000):
             part = plain[start : start + 20_000]
-            joined = self.mark.join(text for _, text in part)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
             data, begin = ids.tobytes(), 0
-            for (word, _), end in zip(part, ends.tolist(), strict=True):
+            for word, end in zip(part, ends.tolist(), strict=True):
                 self.known[word] = data[begin:end]
                 begin = end + 4
-        for word, text in odd:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        for word in words:
+            if self.mark in word:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self.known[word] = np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(text.encode("utf-8")) for text in texts]
+        # Added tokens are told by their case, so texts that may hold one keep it.
+        lowered = [text.encode("utf-8") if "<|" in text else text.encode("utf-8").lower() for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(lowered, pa.binary()).cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > self.LIMIT:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.learn(set(distinct).difference(self.known))
+
+        ids = [self.known[word] for word in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        word = words.indices.to_numpy()
+        counts = lengths[word]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        source = np.repeat((np.cumsum(lengths) - lengths)[word] - ends[:-1], counts) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[source].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * 4).tolist()
+        return [data[begin:end] for begin, end in zip(cuts, cuts[1:])]
 
 
 _encoders: dict[str, WordEncoder] = {}
