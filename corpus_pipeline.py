@@ -40,10 +40,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document of least ``doc_id`` of each group of near duplicates.
 
-    Rows without a ``doc_id`` stay.
+    Rows are told apart by a number of their own, so repeated rows leave one
+    and texts that share a ``doc_id`` by mistake are judged each for itself.
     """
-    extra = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(written(extra, "near_duplicates"), "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    ids = numbered.select("__row", "doc_id").join(groups.selectExpr("doc_id AS __row", "component_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).getField("__row")
+    kept = written(ids.groupBy("component_id").agg(first.alias("__row")).select("__row"), "kept")
+    return numbered.join(kept, "__row", "left_semi").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

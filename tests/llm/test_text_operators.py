@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import chat_format, line_dedup, packing, piece_scan, quality_rules, simhash, token_counts
 from landfall.llm.components import components
 from landfall.llm.storage import new_folder
@@ -166,3 +167,12 @@ def test_fold_is_the_crc_of_the_id(spark):
     from landfall.llm.training import fold
 
     assert all(r.f == zlib.crc32(str(r.id).encode()) % 4 for r in spark.range(20).select("id", fold("id", 4).alias("f")).collect())
+
+
+def test_pipeline_keeps_one_row_of_each_group_of_copies(spark):
+    copied = "one two three four five"
+    rows = [(5, copied), (5, copied), (5, "quite another text here"), (3, copied), (None, "some more words"), (9, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(3, copied), (5, "quite another text here"), (None, "some more words"), (8, "")}
+    assert kept.count() == 4
