@@ -5,6 +5,7 @@ expression text and handed to Spark in a single ``selectExpr``, so Catalyst
 fuses it into the scan's code-generated stage and prunes the columns a later
 query does not use.  None of them shuffles except :func:`clean_city_summary`,
 whose whole-row ``distinct`` runs over a fixed-size demographics file.
+``carry`` always names source columns, such as a file name, kept in front.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def _keep_labels_sql(label: str, terms: Sequence[str]) -> str:
     return f"{label} IS NOT NULL AND {tests}"
 
 
-def clean_countries(lines: DataFrame) -> DataFrame:
+def clean_countries(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Country dimension from ``code = 'NAME'`` lines.
 
     Names lose every apostrophe and surrounding space, the long Mexico label
@@ -132,33 +133,34 @@ def clean_countries(lines: DataFrame) -> DataFrame:
     codes are dropped.  Repeated codes stay.
     """
     name = f"replace({unquote_sql('label')}, {literal(MEXICO_LABEL)}, 'MEXICO')"
-    out = split_pairs(lines, "=").selectExpr(
-        f"{strip_space_sql('code')} AS country_code", f"{name} AS country_name"
+    out = split_pairs(lines, "=", carry).selectExpr(
+        *carry, f"{strip_space_sql('code')} AS country_code", f"{name} AS country_name"
     )
     return out.where(_keep_labels_sql("country_name", COUNTRY_BLOCKLIST))
 
 
-def clean_states(lines: DataFrame) -> DataFrame:
+def clean_states(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """State dimension from ``'XX'='NAME'`` lines; quotes and padding removed."""
-    return split_pairs(lines, "=").selectExpr(
-        f"{unquote_sql('code')} AS state_code", f"{unquote_sql('label')} AS state_name"
+    return split_pairs(lines, "=", carry).selectExpr(
+        *carry, f"{unquote_sql('code')} AS state_code", f"{unquote_sql('label')} AS state_name"
     )
 
 
-def _port_pairs(lines: DataFrame) -> DataFrame:
-    out = split_pairs(lines, "=").selectExpr(
-        f"{unquote_sql('code')} AS port_code", f"{unquote_sql('label')} AS label"
+def _port_pairs(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    out = split_pairs(lines, "=", carry).selectExpr(
+        *carry, f"{unquote_sql('code')} AS port_code", f"{unquote_sql('label')} AS label"
     )
     return out.where(_keep_labels_sql("label", PORT_BLOCKLIST))
 
 
-def clean_ports(lines: DataFrame) -> DataFrame:
+def clean_ports(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Port dimension: label cut at its first comma into city and state.
 
     Only two-character states stay, so labels without a comma, with a
     foreign country after it, or with the state in a later piece drop.
     """
-    ports = _port_pairs(lines).selectExpr(
+    ports = _port_pairs(lines, carry).selectExpr(
+        *carry,
         "port_code",
         f"{strip_space_sql(split_first_comma_sql('label', 0))} AS port_city",
         f"{strip_space_sql(split_first_comma_sql('label', 1))} AS port_state",
@@ -209,28 +211,28 @@ SUMMARY_COLUMNS = (
 )
 
 
-def typed_city_summary(demographics: DataFrame) -> DataFrame:
+def typed_city_summary(demographics: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The nine typed city-level columns of every demographic row."""
     exprs = []
     for raw, name, reader in SUMMARY_COLUMNS:
         e = ident(raw)
         exprs.append(f"{reader(e) if reader else e} AS {name}")
-    return demographics.selectExpr(*exprs)
+    return demographics.selectExpr(*carry, *exprs)
 
 
-def clean_city_summary(demographics: DataFrame) -> DataFrame:
+def clean_city_summary(demographics: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """City summary dimension: one row per distinct nine-column combination.
 
     The race rows of a city repeat its city-level values, so the whole-row
     ``distinct`` collapses them; when they disagree, several rows remain.
     """
-    return typed_city_summary(demographics).distinct()
+    return typed_city_summary(demographics, carry).distinct()
 
 
-def clean_city_race(demographics: DataFrame) -> DataFrame:
+def clean_city_race(demographics: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """City race dimension: one row per demographic row, repeats kept."""
     return demographics.selectExpr(
-        "state_code", "city", "race", f"{to_int_sql(ident('count'))} AS `count`"
+        *carry, "state_code", "city", "race", f"{to_int_sql(ident('count'))} AS `count`"
     )
 
 

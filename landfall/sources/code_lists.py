@@ -7,6 +7,8 @@ plain text files; both end up as a frame with a ``line`` column that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,14 @@ def read_code_list_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_pairs(lines: DataFrame, sep: str = "=") -> DataFrame:
+def split_pairs(lines: DataFrame, sep: str = "=", carry: Sequence[str] = ()) -> DataFrame:
     """Cut each line at every ``sep``: ``code`` is piece 0, ``label`` piece 1.
 
     Later pieces are ignored and a line without ``sep`` has a NULL label.
+    ``carry`` names columns passed through in front.
     """
     pieces = f"split(line, {raw_literal(_literal_regex(sep))}, -1)"
-    return lines.selectExpr(f"get({pieces}, 0) AS code", f"get({pieces}, 1) AS label")
+    return lines.selectExpr(*carry, f"get({pieces}, 0) AS code", f"get({pieces}, 1) AS label")
 
 
 def _literal_regex(sep: str) -> str:

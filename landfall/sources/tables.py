@@ -8,8 +8,9 @@ ARRIVALS = "i94_arrivals"
 FEED_LINES = "arrival_feed_lines"
 DEMOGRAPHICS = "city_demographics"
 CODE_LIST_LINES = "code_list_lines"
+REVISION_LINES = "dimension_revision_lines"
 
-RAW_TABLES = (ARRIVALS, FEED_LINES, DEMOGRAPHICS, CODE_LIST_LINES)
+RAW_TABLES = (ARRIVALS, FEED_LINES, DEMOGRAPHICS, CODE_LIST_LINES, REVISION_LINES)
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,3 +55,7 @@ class RawTables:
     @property
     def code_list_lines(self) -> DataFrame:
         return self[CODE_LIST_LINES]
+
+    @property
+    def revision_lines(self) -> DataFrame:
+        return self[REVISION_LINES]
