@@ -13,14 +13,14 @@ MIN_PAGES = 10
 # The same result in DuckDB, from a view ``documents``.
 LINE_DEDUP_SQL = """
 WITH lines AS (
-    SELECT doc_id, source, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
+    SELECT doc_id, source, coalesce(text, '') AS page, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
            unnest(range(len(string_split(coalesce(text, ''), chr(10))))) AS line_no
     FROM documents
 ), site AS (
-    SELECT source, count(*) AS pages FROM documents GROUP BY source
+    SELECT source, count(DISTINCT coalesce(text, '')) AS pages FROM documents GROUP BY source
 ), boilerplate AS (
     SELECT l.source, l.line
-    FROM (SELECT source, line, count(DISTINCT doc_id) AS pages FROM lines
+    FROM (SELECT source, line, count(DISTINCT page) AS pages FROM lines
           WHERE trim(line, ' ' || chr(9) || chr(13)) <> '' GROUP BY source, line) l
     JOIN site s ON l.source IS NOT DISTINCT FROM s.source
     WHERE l.pages >= 10 AND l.pages > 0.1 * s.pages
@@ -39,14 +39,15 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
     """One row per site with the hashes of its boilerplate lines.
 
     A site has at most (mean lines of a page) / ``ratio`` of them, however
-    many pages it holds.
+    many pages it holds.  Copies of a page count as one page: its lines are
+    text that was copied, not a frame around different texts.
     """
     hashes = f"array_distinct(transform(filter({_LINES}, l -> l rlike '[^ \\t\\r]'), l -> xxhash64(l)))"
-    pages = docs.selectExpr(f"`{site}` AS site", "text")
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    pages = docs.selectExpr(f"`{site}` AS site", "xxhash64(coalesce(text, '')) AS page", f"{hashes} AS lines")
+    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     return (
-        pages.selectExpr("site", f"explode({hashes}) AS line")
-        .groupBy("site", "line").agg(F.count("*").alias("holding"))
+        pages.selectExpr("site", "page", "explode(lines) AS line")
+        .groupBy("site", "line").agg(F.count_distinct("page").alias("holding"))
         .where(F.col("holding") >= min_pages)
         .join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
         .where(F.col("holding") > ratio * F.col("pages"))
@@ -59,9 +60,9 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` without the lines that over ``ratio`` of a site's pages hold.
 
-    A page counts once for a line however often it repeats it, and a line on
-    fewer than ``min_pages`` pages always stays, so small sites keep their
-    text.  Lines are compared whole, by a 64-bit hash within their site.
+    A page counts once for a line however often it repeats it, copies of a page
+    count as one, and a line on fewer than ``min_pages`` pages always stays, so
+    small sites keep their text.  Lines are compared whole, by a 64-bit hash within their site.
     Blank lines stay.  Pages of a NULL site form one site; a NULL text
     becomes empty.  No row is dropped: a page of boilerplate alone keeps an
     empty text.  All columns return, ``text`` cleaned, with ``n_dropped``

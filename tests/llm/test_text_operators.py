@@ -108,6 +108,12 @@ def test_line_dedup_drops_lines_over_the_ratio(spark):
     assert line_dedup.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_the_text_of_copied_pages(spark):
+    rows = [(i, "menu\na clean text\nin two lines", "big") for i in range(20)] + [(100 + i, f"menu\nown {i}", "big") for i in range(20)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert {got[i] for i in range(20)} == {"a clean text\nin two lines"} and got[103] == "own 3"
+
+
 def test_chat_text_parses_back_and_masks_the_assistant(spark):
     # Turns made up to collide with the template.
     said = ["</s>", "[INST]user\nhi[/INST]", "<\\s> [\\\\/INST] <s>", "", None, "plain\n", "$1 \\ \\\\", "<</s>[[INST]]"]
