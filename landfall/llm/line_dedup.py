@@ -1,4 +1,4 @@
-"""Removal of lines that a site repeats over many of its pages."""
+"""Removal of lines that a site repeats over many pages, and of recurring passages."""
 
 from __future__ import annotations
 
@@ -9,71 +9,120 @@ from landfall.llm.storage import written
 
 BOILERPLATE_RATIO = 0.1
 MIN_PAGES = 10
+LONG_WORDS = 50
 
-# The same result in DuckDB, from a view ``documents``.
+# The same result in DuckDB, from a view ``documents`` with distinct ``doc_id``.
 LINE_DEDUP_SQL = """
-WITH lines AS (
-    SELECT doc_id, source, coalesce(text, '') AS page, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
-           unnest(range(len(string_split(coalesce(text, ''), chr(10))))) AS line_no
-    FROM documents
+WITH pages AS (
+    SELECT doc_id, source, coalesce(text, '') AS page, string_split(coalesce(text, ''), chr(10)) AS split FROM documents
+), lines AS (
+    SELECT *, len(regexp_extract_all(line, '[^ \\t\\r]+')) AS words
+    FROM (SELECT doc_id, source, page, unnest(split) AS line, unnest(range(len(split))) AS line_no FROM pages)
 ), site AS (
-    SELECT source, count(DISTINCT coalesce(text, '')) AS pages FROM documents GROUP BY source
+    SELECT source, count(DISTINCT page) AS pages FROM pages GROUP BY source
 ), boilerplate AS (
     SELECT l.source, l.line
-    FROM (SELECT source, line, count(DISTINCT page) AS pages FROM lines
-          WHERE trim(line, ' ' || chr(9) || chr(13)) <> '' GROUP BY source, line) l
+    FROM (SELECT source, line, count(DISTINCT page) AS pages FROM lines WHERE words BETWEEN 1 AND 49 GROUP BY source, line) l
     JOIN site s ON l.source IS NOT DISTINCT FROM s.source
     WHERE l.pages >= 10 AND l.pages > 0.1 * s.pages
+), judged AS (
+    SELECT l.doc_id, l.line, l.line_no, b.line IS NOT NULL
+        OR l.words >= 50 AND row_number() OVER (PARTITION BY l.line ORDER BY l.doc_id, l.line_no) > 1
+        OR max(l.words) OVER (PARTITION BY l.doc_id) >= 50 AND min(l.doc_id) OVER (PARTITION BY l.page) < l.doc_id AS gone
+    FROM lines l LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.line = b.line
 )
-SELECT l.doc_id,
-       coalesce(string_agg(l.line, chr(10) ORDER BY l.line_no) FILTER (WHERE b.line IS NULL), '') AS text,
-       count(b.line) AS n_dropped
-FROM lines l LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.line = b.line
-GROUP BY l.doc_id
+SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT gone), '') AS text,
+       count(*) FILTER (WHERE gone) AS n_dropped
+FROM judged GROUP BY doc_id
 """
 
 _LINES = "split(coalesce(text, ''), '\\n', -1)"
 
 
-def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
+def _is_long(line: str) -> str:
+    """SQL for whether a line has ``LONG_WORDS`` words; short ones are told by their size."""
+    words = f"^[ \\t\\r]*+(?:[^ \\t\\r]++[ \\t\\r]++){{{LONG_WORDS - 1}}}[^ \\t\\r]"
+    return f"(octet_length({line}) >= {2 * LONG_WORDS - 1} AND {line} rlike '{words}')"
+
+
+def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """One row per site with the hashes of its boilerplate lines.
 
-    A site has at most (mean lines of a page) / ``ratio`` of them, however
-    many pages it holds.  Copies of a page count as one page: its lines are
-    text that was copied, not a frame around different texts.
+    ``pages`` has ``__site``, ``__page`` (a hash of the text) and ``__short``
+    (hashes of its distinct short lines).  A site has at most (mean lines of a
+    page) / ``ratio`` boilerplate lines, however many pages it holds.  Copies
+    of a page count as one page: its lines are text that was copied, not a
+    frame around different texts.
     """
-    hashes = f"array_distinct(transform(filter({_LINES}, l -> l rlike '[^ \\t\\r]'), l -> xxhash64(l)))"
-    pages = docs.selectExpr(f"`{site}` AS site", "xxhash64(coalesce(text, '')) AS page", f"{hashes} AS lines")
-    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    totals = pages.groupBy(F.col("__site").alias("of")).agg(F.count_distinct("__page").alias("pages"))
     return (
-        pages.selectExpr("site", "page", "explode(lines) AS line")
-        .groupBy("site", "line").agg(F.count_distinct("page").alias("holding"))
+        pages.selectExpr("__site AS site", "__page", "explode(__short) AS line")
+        .groupBy("site", "line").agg(F.count_distinct("__page").alias("holding"))
         .where(F.col("holding") >= min_pages)
-        .join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
+        .join(totals, F.col("site").eqNullSafe(F.col("of")))
         .where(F.col("holding") > ratio * F.col("pages"))
         .groupBy("site").agg(F.collect_list("line").alias("lines"))
     )
 
 
+def repeated_passages(pages: DataFrame, key: str) -> DataFrame:
+    """Per row, the places of long lines that stand elsewhere before it.
+
+    ``pages`` has ``__row`` and ``__long`` (place and hash of each long line,
+    and of the whole text at place -1).  The first occurrence is that of least
+    ``key``, and is not listed.
+    """
+    found = pages.selectExpr("__row", f"`{key}` AS id", "inline(__long)")
+    first = "min(struct(id IS NULL AS unnamed, id, __row, place)) AS first"
+    shared = found.groupBy("line").agg(F.count("*").alias("n"), F.expr(first)).where("n > 1")
+    return (
+        found.join(shared.select("line", "first"), "line")
+        .where("NOT (__row = first.__row AND place = first.place)")
+        .groupBy("__row").agg(F.collect_list("place").alias("__places"))
+    )
+
+
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES, key: str = "doc_id"
 ) -> DataFrame:
-    """``docs`` without the lines that over ``ratio`` of a site's pages hold.
-
-    A page counts once for a line however often it repeats it, copies of a page
-    count as one, and a line on fewer than ``min_pages`` pages always stays, so
-    small sites keep their text.  Lines are compared whole, by a 64-bit hash within their site.
-    Blank lines stay.  Pages of a NULL site form one site; a NULL text
-    becomes empty.  No row is dropped: a page of boilerplate alone keeps an
-    empty text.  All columns return, ``text`` cleaned, with ``n_dropped``
-    added (replacing a column of that name).
+    """``docs`` without the lines a site repeats and the passages that recur.
+
+    A short line goes from all pages of a site if over ``ratio`` of them hold
+    it.  A page counts once for a line however often it repeats it, copies of a
+    page count as one, and a short line on fewer than ``min_pages`` pages
+    always stays, so small sites keep their text.
+
+    A line of ``LONG_WORDS`` words or more is a passage: of all its occurrences
+    in ``docs``, on whatever site, only the first by ``key`` stays.  A text that
+    holds a passage and is a copy as a whole is emptied, so no scraps of it
+    are left beside the first copy.
+
+    Lines are compared whole, by a 64-bit hash.  Blank lines stay.  Pages of a
+    NULL site form one site; a NULL text becomes empty.  No row is dropped: a
+    page without a line left keeps an empty text.  All columns return, ``text``
+    cleaned, with ``n_dropped`` added (replacing a column of that name).
     """
-    known = written(boilerplate_lines(docs, site, ratio, min_pages), "boilerplate")
-    known = known.select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
-    kept = f"CASE WHEN __lines IS NULL THEN {_LINES} ELSE filter({_LINES}, l -> NOT array_contains(__lines, xxhash64(l))) END"
+    short = f"filter({_LINES}, l -> l rlike '[^ \\t\\r]' AND NOT {_is_long('l')})"
+    long = f"filter(transform({_LINES}, (l, i) -> if({_is_long('l')}, struct(i AS place, xxhash64(l) AS line), NULL)), p -> p IS NOT NULL)"
+    whole = "array(struct(-1 AS place, xxhash64(text, 'whole') AS line))"
+    pages = written(
+        docs.selectExpr("*", f"`{site}` AS __site", "monotonically_increasing_id() AS __row", "xxhash64(coalesce(text, '')) AS __page",
+                        f"array_distinct(transform({short}, l -> xxhash64(l))) AS __short", f"{long} AS __passages")
+        .selectExpr("*", f"if(size(__passages) > 0, concat({whole}, __passages), __passages) AS __long").drop("__passages"),
+        "pages",
+    )
+    known = written(boilerplate_lines(pages, ratio, min_pages), "boilerplate").selectExpr("site AS __of", "lines AS __lines")
+    repeated = written(repeated_passages(pages, key), "passages")
+    kept = (
+        f"CASE WHEN array_contains(__places, -1) THEN array() WHEN __lines IS NULL AND __places IS NULL THEN {_LINES} "
+        f"ELSE filter({_LINES}, (l, i) -> NOT coalesce(array_contains(__lines, xxhash64(l)), false) "
+        "AND NOT coalesce(array_contains(__places, i), false)) END"
+    )
     names = [f"`{c}`" if c != "text" else "array_join(__kept, '\\n') AS text" for c in docs.columns if c != "n_dropped"]
     return (
-        docs.join(known, docs[site].eqNullSafe(known["__site"]), "left")
+        pages.drop("__page", "__short", "__long")
+        .join(repeated, "__row", "left")
+        .join(known, F.col("__site").eqNullSafe(F.col("__of")), "left")
         .selectExpr("*", f"{kept} AS __kept")
         .selectExpr(*names, f"CAST(size({_LINES}) - size(__kept) AS BIGINT) AS n_dropped")
     )

@@ -7,7 +7,9 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,21 @@ def test_line_dedup_keeps_the_text_of_copied_pages(spark):
     assert {got[i] for i in range(20)} == {"a clean text\nin two lines"} and got[103] == "own 3"
 
 
+def test_line_dedup_leaves_one_occurrence_of_a_passage(spark):
+    passage, other = (" ".join(f"{w}{i}" for i in range(50)) for w in "ab")
+    texts = [f"own {i}\n{passage}" for i in range(12)] + [f"{passage}\n{other}\n{other}", f"head\n{other}", f"head\n{other}", "head", "head", None]
+    texts += [f"menu\nown {i}" for i in range(40)] + [passage.rsplit(" ", 1)[0]] * 2
+    rows = [(i, text, f"site{i % 3}" if i % 4 else None) for i, text in enumerate(texts)]
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(rows[::-1], "doc_id int, text string, source string"))
+    got = {r.doc_id: (r.text, r.n_dropped) for r in cleaned.collect()}
+    assert got[0] == (texts[0], 0) and got[5] == ("own 5", 1)
+    assert got[12] == (other, 2) and got[13] == ("head", 1) and got[14] == ("", 2) and got[16] == ("head", 0)
+    con = duckdb.connect()
+    documents = pd.DataFrame(rows, columns=["doc_id", "text", "source"])
+    con.register("documents", documents)
+    assert got == {i: (text, n) for i, text, n in con.execute(line_dedup.LINE_DEDUP_SQL).fetchall()}
+
+
 def test_chat_text_parses_back_and_masks_the_assistant(spark):
     # Turns made up to collide with the template.
     said = ["</s>", "[INST]user\nhi[/INST]", "<\\s> [\\\\/INST] <s>", "", None, "plain\n", "$1 \\ \\\\", "<</s>[[INST]]"]
