@@ -128,6 +128,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     so that a query gets all candidates if there are fewer than ``k``.  A long
     list is cut into parts, each searched by a task of its own.  Equal
     distances rank by ``vec_id``; repeated rows are candidates of their own.
+    Rows of ``queries`` that share a ``vec_id`` are one query, by the least of
+    their vectors.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     Euclidean distance of the original vectors in double precision.
@@ -159,7 +161,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
             lists = [o[: max(shared.value.probes, n)] for o, n in zip(order, enough)]
             yield batch.assign(list=lists)
 
-    probes = queries.mapInPandas(probe, "vec_id bigint, vector array<double>, list array<int>")
+    asking = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    probes = asking.mapInPandas(probe, "vec_id bigint, vector array<double>, list array<int>")
     probes = stored(probes).selectExpr("vec_id", "vector", "explode(list) AS list")
     asked = np.zeros(len(sizes), np.int64)
     for row in probes.groupBy("list").count().collect():  # one row per list

@@ -88,3 +88,10 @@ def test_nearest_vectors_against_all_distances(spark):
     few = usable.where("vec_id < 4")
     assert vector_search.nearest_vectors(few, few).count() == 12
     assert vector_search.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(40)]
+    vectors = vector_search.usable_vectors(spark.createDataFrame([*rows, rows[0]], "vec_id bigint, embedding array<double>"))
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(i, i) for i in range(1, 11)]
