@@ -22,7 +22,7 @@ from landfall.llm.tokenizer_files import TokenizerFile
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 BATCH_CHARS = 4_000_000
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, task int, nth bigint"
+_PIECES = "doc_id bigint, unnamed boolean, start bigint, length bigint, doc_tokens bigint, ids binary, task int, nth bigint"
 
 
 # Lower-case letters of ASCII and Latin-1, then any ASCII punctuation.
@@ -126,23 +126,24 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, sequence_tokens: int
         for batch in batches:
             rows, held, size = [], [], 0
             last = len(batch) - 1
-            for at, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"])):
-                held.append((doc_id, text))
+            for at, (doc_id, unnamed, text) in enumerate(zip(batch["doc_id"], batch["unnamed"], batch["text"])):
+                held.append((doc_id, unnamed, text))
                 size += len(text)
                 if size < BATCH_CHARS and at < last:
                     continue
-                for (owner, _), ids in zip(held, encoder.encode([t for _, t in held])):
+                for (owner, unnamed, _), ids in zip(held, encoder.encode([t for _, _, t in held])):
                     ids += end
                     for begin in range(0, len(ids), step):
                         piece = ids[begin : begin + step]
                         length = len(piece) // 4
-                        rows.append((owner, begin // 4, length, len(ids) // 4, piece, task, numbered[length]))
+                        rows.append((owner, unnamed, begin // 4, length, len(ids) // 4, piece, task, numbered[length]))
                         numbered[length] += 1
                 held, size = [], 0
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids", "task", "nth"])
+            yield pd.DataFrame(rows, columns=["doc_id", "unnamed", "start", "length", "doc_tokens", "ids", "task", "nth"])
 
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return docs.mapInPandas(run, _PIECES)
+    # pandas would turn a column of ids with a NULL into floats.
+    docs = docs.selectExpr("coalesce(CAST(doc_id AS BIGINT), 0) AS doc_id", "doc_id IS NULL AS unnamed", "coalesce(text, '') AS text")
+    return docs.mapInPandas(run, _PIECES).withColumn("doc_id", F.expr("if(unnamed, NULL, doc_id)")).drop("unnamed")
 
 
 def pack_histogram(counts: dict[int, int], sequence_tokens: int) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -249,8 +250,8 @@ def pack_documents(
     A document is its text's ids and ``end_id``; a NULL or empty text is the
     end id alone.  A document longer than a sequence is cut where a sequence
     is full, so each id lies in exactly one piece.  Repeated rows are packed
-    as documents of their own; rows without a ``doc_id`` are left out, other
-    columns are ignored, and an empty table gives an empty result.
+    as documents of their own, as are rows without a ``doc_id``; other columns
+    are ignored, and an empty table gives an empty result.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` and the SQL expression ``ids_as`` over ``ids``, the piece's ids

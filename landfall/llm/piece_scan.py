@@ -197,31 +197,32 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, chunk_chars: int
     Texts under two chunks are encoded in one go; longer ones are cut, and
     their chunks spread over the cluster.  A piece belongs to the chunk it
     begins in.  A NULL or empty text has one chunk without ids.  Repeated rows
-    are encoded as rows of their own, other columns are ignored, and an empty
-    table gives an empty result.
+    are encoded as rows of their own, as are rows without a ``doc_id``; other
+    columns are ignored, and an empty table gives an empty result.
 
     Returns ``doc_id``, ``chunk`` (from 0) and ``ids``.
     """
     bound_batches(docs.sparkSession)
-    out = "doc_id bigint, chunk int, ids array<int>"
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    out = "doc_id bigint, unnamed boolean, chunk int, ids array<int>"
+    # pandas would turn a column of ids with a NULL into floats.
+    docs = docs.selectExpr("coalesce(CAST(doc_id AS BIGINT), 0) AS doc_id", "doc_id IS NULL AS unnamed", "coalesce(text, '') AS text")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = tokenizer.load()
         for batch in batches:
             parts = np.cumsum(batch["text"].str.len().to_numpy()) // BATCH_CHARS
             for _, part in batch.groupby(parts):
-                yield pd.DataFrame({"doc_id": part["doc_id"], "chunk": 0, "ids": model.encode(part["text"].tolist(), num_threads=1)})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "unnamed": part["unnamed"], "chunk": 0, "ids": model.encode(part["text"].tolist(), num_threads=1)})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reach = PieceScanner(tokenizer).longest
         for batch in batches:
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+            for row, doc_id, unnamed, text in zip(batch["row"], batch["doc_id"], batch["unnamed"], batch["text"]):
                 text = SPACE + text.replace(" ", SPACE)
                 edges = [*range(0, len(text) - chunk_chars + 1, chunk_chars), len(text)]
                 lows = [max(0, edge - reach) for edge in edges]
                 yield pd.DataFrame({
-                    "row": row, "doc_id": doc_id, "chunk": range(len(edges) - 1),
+                    "row": row, "doc_id": doc_id, "unnamed": unnamed, "chunk": range(len(edges) - 1),
                     "text": [text[low : end + reach] for low, end in zip(lows, edges[1:])],
                     "left": [edge - low for low, edge in zip(lows, edges[:-1])],
                     "right": [end - low for low, end in zip(lows, edges[1:])],
@@ -242,17 +243,18 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, chunk_chars: int
         scanner = PieceScanner(tokenizer)
         for batch in batches:
             columns = (batch[c] for c in ("text", "left", "right", "enter", "leave"))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "chunk": batch["chunk"], "ids": [scanner.segment(*c) for c in zip(*columns)]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "unnamed": batch["unnamed"], "chunk": batch["chunk"], "ids": [scanner.segment(*c) for c in zip(*columns)]})
 
     giant = F.length("text") >= 2 * chunk_chars
     whole = docs.where(~giant).mapInPandas(encode, out)
-    columns = "row bigint, doc_id bigint, chunk int, text string, left int, right int"
-    chunks = docs.where(giant).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(cut, columns)
+    columns = "row bigint, doc_id bigint, unnamed boolean, chunk int, text string, left int, right int"
+    chunks = docs.where(giant).select(F.monotonically_increasing_id().alias("row"), "doc_id", "unnamed", "text").mapInPandas(cut, columns)
     chunks = stored(chunks.repartition("row", "chunk"))
     # A text's matrices are a few numbers per chunk, and a text has under 2^31 bytes.
     moves = chunks.mapInPandas(weigh, "row bigint, chunk int, moves array<int>")
     edges = moves.groupBy("row").applyInPandas(resolve, "row bigint, chunk int, enter int, leave int")
-    return whole.union(chunks.join(edges, ["row", "chunk"]).mapInPandas(trace, out))
+    encoded = whole.union(chunks.join(edges, ["row", "chunk"]).mapInPandas(trace, out))
+    return encoded.selectExpr("if(unnamed, NULL, doc_id) AS doc_id", "chunk", "ids")
 
 
 def decode_chunks(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -264,4 +266,6 @@ def decode_chunks(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
             texts = [scanner.text_of(ids.tolist(), chunk == 0) for ids, chunk in zip(batch["ids"], batch["chunk"])]
             yield batch.assign(text=texts)
 
-    return encoded.select("doc_id", "chunk", "ids").mapInPandas(decode, "doc_id bigint, chunk int, ids array<int>, text string")
+    named = encoded.selectExpr("coalesce(doc_id, 0) AS doc_id", "doc_id IS NULL AS unnamed", "chunk", "ids")
+    decoded = named.mapInPandas(decode, "doc_id bigint, unnamed boolean, chunk int, ids array<int>, text string")
+    return decoded.selectExpr("if(unnamed, NULL, doc_id) AS doc_id", "chunk", "ids", "text")

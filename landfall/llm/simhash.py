@@ -43,9 +43,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.fromiter((text_fingerprint(t, shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "unnamed": batch["unnamed"], "fingerprint": values.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id bigint, fingerprint bigint")
+    # pandas would turn a column of ids with a NULL into floats.
+    named = docs.selectExpr("coalesce(CAST(doc_id AS BIGINT), 0) AS doc_id", "doc_id IS NULL AS unnamed", "text")
+    prints = named.mapInPandas(run, "doc_id bigint, unnamed boolean, fingerprint bigint")
+    return prints.selectExpr("if(unnamed, NULL, doc_id) AS doc_id", "fingerprint")
 
 
 def linked_in_tile(values: np.ndarray, max_bits: int) -> np.ndarray:
@@ -121,12 +124,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     than a shingle is one shingle.  A NULL, empty or blank text has
     fingerprint zero and links like any other, as do repeated rows.  Equal
     fingerprints are compared once, as one node, so a group of copies costs no
-    more than a single text.  Rows without a ``doc_id`` are left out; other
-    columns are ignored and an empty table gives an empty result.
+    more than a single text.  Rows without a ``doc_id`` link like any other; a
+    group of such rows alone has a NULL ``component_id``.  Other columns are
+    ignored and an empty table gives an empty result.
     """
     bound_batches(docs.sparkSession)
-    prints = stored(fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    prints = stored(fingerprints(docs, shingle_words))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("fingerprint")))
     groups = components(fingerprint_links(distinct, max_bits))
-    roots = distinct.join(groups, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
+    linked = stored(distinct.join(groups, "node", "left").selectExpr("fingerprint", "least", "coalesce(component, node) AS root"))
+    roots = linked.join(linked.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(stored(roots), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -88,6 +88,30 @@ def test_packing_keeps_every_id_once_and_fills_sequences(spark, docs):
     assert packing.pack_documents(docs.limit(0), model).count() == 0
 
 
+def test_rows_without_an_id_are_packed(spark):
+    rows = [(None, "some words"), (2**60 + 1, "other words"), (None, None)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), tokenizer(spark, "word_bpe_49k.json")).collect()
+    assert Counter(r.doc_id for r in pieces) == {None: 2, 2**60 + 1: 1}
+    assert len({(r.sequence_id, r.offset) for r in pieces}) == 3
+
+
+def test_rows_without_an_id_are_encoded(spark):
+    rows = [(None, "some words"), (2**60 + 1, "other words " * 9), (None, "long words " * 20)]
+    model = tokenizer(spark, "piece_bpe_32k.model")
+    encoded = piece_scan.encode_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), model, chunk_chars=64)
+    chunks = piece_scan.decode_chunks(encoded, model).collect()
+    assert {r.doc_id for r in chunks} == {None, 2**60 + 1}
+    assert sum(len(r.ids) for r in chunks) == sum(len(model.load().encode(text)) for _, text in rows)
+
+
+def test_rows_without_an_id_join_groups_of_near_duplicates(spark):
+    rows = [(None, "one two three four"), (2**60 + 1, "one two three four"), (None, "quite another text here"), (2**60, "and a third one")]
+    groups = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in groups) == {
+        (None, 2**60 + 1): 1, (2**60 + 1, 2**60 + 1): 1, (None, None): 1, (2**60, 2**60): 1,
+    }
+
+
 def test_histogram_packing_places_every_length():
     rng = random.Random(3)
     counts = {length: rng.randint(1, 50) for length in rng.sample(range(1, 101), 60)} | {1: 5000}
