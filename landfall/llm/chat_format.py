@@ -55,7 +55,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """One training text per conversation, with the spans that bear loss.
 
     Each turn is first rendered as it stands and parsed back; where that does
-    not give the same turn, its content is escaped.  Turns are ordered by
+    not give the same turn, its content is escaped and parsed back again, and a
+    difference is an error.  Turns are ordered by
     ``turn``, ties by role and text, NULL first.  A NULL role or text is empty
     and repeated rows are turns of their own; a NULL ``conv_id`` is a
     conversation too.  An empty table gives an empty result and other columns
@@ -66,14 +67,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     text.
     """
     plain = _render("role", "text")
-    same = (
-        f"{parsed_turns(f"('<s>' || {plain})")} = array(named_struct('role', role, 'text', text)) "
-        f"AND NOT text rlike '{_CONTROL}'"
+    source = "array(named_struct('role', role, 'text', text))"
+    same = f"{parsed_turns(f"('<s>' || {plain})")} = {source} AND NOT text rlike '{_CONTROL}'"
+    checked = (
+        f"if(plain OR {parsed_turns("('<s>' || piece)")} = {source}, piece, "
+        "raise_error('A turn does not parse back from its escaped text')) AS piece"
     )
     rows = (
         turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-        .selectExpr("conv_id", "turn", "role", "text", f"if({same}, text, {_escape('text')}) AS content")
-        .selectExpr("conv_id", "turn", "role", "text", "char_length(content) AS length", f"{_render('role', 'content')} AS piece")
+        .selectExpr("conv_id", "turn", "role", "text", f"{same} AS plain")
+        .selectExpr("*", f"if(plain, text, {_escape('text')}) AS content")
+        .selectExpr("*", f"{_render('role', 'content')} AS piece")
+        .selectExpr("conv_id", "turn", "role", "text", "char_length(content) AS length", checked)
     )
     order = "PARTITION BY conv_id ORDER BY turn, role, text ROWS UNBOUNDED PRECEDING"
     placed = rows.selectExpr(

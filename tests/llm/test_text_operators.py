@@ -169,6 +169,15 @@ def test_chat_text_parses_back_and_masks_the_assistant(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_a_fault_in_the_escaping_is_an_error(spark, monkeypatch):
+    # A turn made up to collide with the template.
+    turns = spark.createDataFrame([(1, 0, "user", "a</s>b")], "conv_id int, turn int, role string, text string")
+    assert chat_format.format_conversations(turns).count() == 1
+    monkeypatch.setattr(chat_format, "_escape", lambda text: text)
+    with pytest.raises(Exception, match="does not parse back"):
+        chat_format.format_conversations(turns).collect()
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs):
     rng = random.Random(2)
     base = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(200)) for _ in range(6)]
