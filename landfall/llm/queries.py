@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import (
     line_dedup,
+    merkle,
     packing,
     piece_scan,
     quality_classifier,
@@ -93,3 +94,19 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's piece ids by chunk, and the text they decode to."""
     tokenizer = read_tokenizer(spark, default_file("piece_bpe_32k.model"))
     return piece_scan.decode_chunks(piece_scan.encode_documents(table(spark, root, "documents"), tokenizer), tokenizer)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's leaf and proof in the manifest of the table.
+
+    As a trial of the proofs, documents whose id has an even CRC-32 are checked
+    as if their line breaks had been lost on the way.
+    """
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaves = table(spark, root, "documents").selectExpr("doc_id", "source", "lang", "n_chars", "text", f"{merkle.leaf_digest(values)} AS leaf")
+    altered = merkle.leaf_digest([*values[:-1], "replace(text, '\\n', '')"])
+    lost = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 2 = 0 AND contains(text, '\\n')"
+    leaves = leaves.selectExpr("doc_id", "source", "leaf", f"CASE WHEN {lost} THEN {altered} ELSE leaf END AS received")
+    proofs = merkle.manifest(leaves, "source", "doc_id")
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), merkle.folded_root("received").alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
