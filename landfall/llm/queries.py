@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.llm import (
     line_dedup,
     merkle,
+    metric_join,
     packing,
     piece_scan,
     quality_classifier,
@@ -110,3 +111,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     proofs = merkle.manifest(leaves, "source", "doc_id")
     checked = proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), merkle.folded_root("received").alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links to others of nearly its direction, and their group."""
+    return metric_join.same_direction(table(spark, root, "embeddings"))
