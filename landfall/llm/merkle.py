@@ -139,7 +139,7 @@ def manifest(rows: DataFrame, group: str, order: str, leaf: str = "leaf", levels
     """
     kept = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
     kept = kept.selectExpr("row", f"row.`{group}` AS own_group", f"row.`{order}` AS own_order", f"unhex(row.`{leaf}`) AS digest")
-    placed = positions(kept, "own_group", ["own_order", "digest"])
+    placed = positions(written(kept, "rows"), "own_group", ["own_order", "digest"])
     groups = written(placed.where("position = 0").selectExpr("own_group AS name", "0 AS all_groups"), "groups")
     numbered = positions(groups, "all_groups", ["name"]).selectExpr("name", "position AS tree", "size AS trees")
     leaves = written(
