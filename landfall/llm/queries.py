@@ -14,6 +14,7 @@ from landfall.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     vector_search,
@@ -116,3 +117,9 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's links to others of nearly its direction, and their group."""
     return metric_join.same_direction(table(spark, root, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens of every document meet a sentencepiece model's."""
+    a, b = (read_tokenizer(spark, default_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_documents(table(spark, root, "documents"), a, b)
