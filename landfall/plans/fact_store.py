@@ -1,104 +1,141 @@
-"""The fact table on shared storage, laid out by filing year and month.
+"""Tables on shared storage kept by filing year and month, changed in one commit.
 
-Replacing content is done with Spark's dynamic partition overwrite: a write
-replaces exactly the (i94yr, i94mon) folders its rows carry and leaves every
-other month as it was.  Merges never overwrite the folder they read from:
-the merged months are first written to a pending copy, which then replaces
-the touched months, so a failed merge leaves the table unchanged.
+Each change writes the months it replaces to a folder of its own, and then adds
+one small file to the table's log, which names the folder of every month in
+force.  Until that file is there, readers see the table as it was, whole; a
+change stopped before leaves only a folder that no one reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.operators.cleaning import ARRIVAL_COLUMNS
-from landfall.operators.joins import broadcast_if_small
 
 PARTITION_COLUMNS = ("i94yr", "i94mon")
-# Touched months turned into a static partition filter; beyond this many a
-# merge semi-joins the month list instead.
-MAX_LISTED_MONTHS = 1000
+# How Spark names the folder of a NULL partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MONTH_FOLDER = re.compile("/(" + "/".join(f"{c}=[^/]+" for c in PARTITION_COLUMNS) + ")/[^/]+$")
+_LOG = "change bigint, month string, version string, schema string"
 
 
-class FactStore:
-    """A partitioned parquet fact table at ``path``.
+class MonthStore:
+    """A parquet table at ``path`` with the given columns, filing month included."""
 
-    ``extra`` names stored columns beyond the 28 fact columns (lineage such
-    as the update file that inserted a row); :meth:`read` returns the fact
-    columns only, :meth:`read_stored` everything.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, extra: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.extra = tuple(extra)
+        self.stored_columns = list(columns)
+        self._written: set[str] = set()
 
-    @property
-    def stored_columns(self) -> list[str]:
-        return list(ARRIVAL_COLUMNS) + list(self.extra)
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(_LOG).parquet(f"{self.path}/log")
 
-    def exists(self) -> bool:
+    def _state(self) -> tuple[int, StructType | None, dict[str, str]]:
+        """The last change, the table's columns, and the version of each month."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
+            months = self._log().groupBy("month").agg(F.max(F.struct("change", "version", "schema")).alias("last")).select("month", "last.*").collect()
         except AnalysisException:
-            return False
+            return 0, None, {}
+        latest = max(months, key=lambda r: r.change)
+        schema = StructType.fromJson(json.loads(latest.schema))
+        return latest.change, schema, {r.month: r.version for r in months if r.version}
+
+    def exists(self) -> bool:
+        return self._state()[1] is not None
+
+    def versions(self) -> dict[str, str]:
+        """Which version of each month is in force, by the month's folder name."""
+        return self._state()[2]
+
+    def _read(self, only: Iterable[str] | None = None) -> DataFrame:
+        _, schema, months = self._state()
+        wanted = months if only is None else {m: months[m] for m in only if m in months}
+        if not wanted:
+            return self.spark.createDataFrame([], schema).select(*self.stored_columns)
+        folders = [f"{self.path}/data/version={version}/{month}" for month, version in wanted.items()]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self.stored_columns)
 
     def read_stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.stored_columns)
+        """All columns of all months in force; other folders are not even listed."""
+        return self._read()
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*ARRIVAL_COLUMNS)
+    def read_months(self, folders: Iterable[str]) -> DataFrame:
+        """All columns of some months, named as in :meth:`versions`."""
+        return self._read(folders)
 
-    def _writer(self, df: DataFrame, dynamic: bool):
+    def rows_in_months(self, months: DataFrame) -> DataFrame:
+        """Stored rows of the given (i94yr, i94mon) pairs, NULL equal to NULL."""
+        return self._read(month_folder(*row) for row in months.select(*PARTITION_COLUMNS).distinct().collect())
+
+    def _change(self, df: DataFrame, whole: bool) -> None:
+        change, _, before = self._state()
+        version = f"v{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/version={version}"
         # Rebalance by month before a month-partitioned write: each task then
         # writes one or two month folders instead of every month it read, and
         # adaptive execution splits a heavy month into right-sized files.
-        laid_out = df.select(*self.stored_columns).hint("rebalance", *PARTITION_COLUMNS)
-        w = laid_out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-        return w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        rows = df.select(*self.stored_columns)
+        rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
+        files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+        months = {found[1]: version for found in map(_MONTH_FOLDER.search, files) if found}
+        if whole:
+            months = dict.fromkeys(before) | months
+        schema = rows.schema.json()
+        # An empty table still needs an entry for its columns.
+        entries = [(change + 1, month, of, schema) for month, of in (months or {"": None}).items()]
+        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        self._written.add(version)
 
     def replace_all(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        self._writer(df, dynamic=False).parquet(self.path)
+        self._change(df, whole=True)
 
     def replace_months(self, df: DataFrame) -> None:
-        """Replace only the months present in ``df``; other months stay."""
-        self._writer(df, dynamic=True).parquet(self.path)
+        """Replace the months present in ``df``, all at once; other months stay.
 
-    def rows_in_months(self, months: DataFrame) -> DataFrame:
-        """Stored rows of the given (i94yr, i94mon) pairs, NULL-safe.
+        ``df`` may be built from this table's own rows.
+        """
+        self._change(df, whole=False)
+
+    def drop_replaced(self) -> None:
+        """Delete folders that this object wrote and has since replaced whole.
 
-        The touched months are few (bounded by the calendar of the data), so
-        they are collected and turned into a partition filter: Spark then
-        lists and reads only those month folders.  Past ``MAX_LISTED_MONTHS``
-        the months are semi-joined instead, after a size check.
+        Frames read from them before can't be evaluated any more.
         """
-        current = self.read_stored()
-        listed = months.limit(MAX_LISTED_MONTHS + 1).collect()
-        if len(listed) <= MAX_LISTED_MONTHS:
-            cond = F.lit(False)
-            for row in listed:
-                one = F.lit(True)
-                for c in PARTITION_COLUMNS:
-                    one = one & current[c].eqNullSafe(F.lit(row[c]))
-                cond = cond | one
-            return current.where(cond)
-        cond = None
-        for c in PARTITION_COLUMNS:
-            eq = current[c].eqNullSafe(F.col(f"_m_{c}"))
-            cond = eq if cond is None else cond & eq
-        tagged = months.select(*[F.col(c).alias(f"_m_{c}") for c in PARTITION_COLUMNS])
-        return current.join(broadcast_if_small(tagged), cond, "left_semi")
-
-    def merge_months(self, merged: DataFrame, pending_path: str) -> None:
-        """Replace the months of ``merged`` with its rows, via a pending copy."""
-        merged.select(*self.stored_columns).write.mode("overwrite").parquet(pending_path)
-        self.replace_months(self.spark.read.parquet(pending_path))
+        for version in self._written - set(self.versions().values()):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={version}")
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            self._written.remove(version)
+
+
+class FactStore(MonthStore):
+    """The fact table.
+
+    ``extra`` names stored columns beyond the 28 fact columns (lineage such
+    as the update file that inserted a row); :meth:`read` returns the fact
+    columns only, :meth:`read_stored` everything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, extra: Sequence[str] = ()):
+        super().__init__(spark, path, [*ARRIVAL_COLUMNS, *extra])
+
+    def read(self) -> DataFrame:
+        return self.read_stored().select(*ARRIVAL_COLUMNS)
+
+
+def month_folder(*values: int | None) -> str:
+    """The folder that Spark gives a filing year and month."""
+    return "/".join(f"{c}={_NULL_FOLDER if v is None else v}" for c, v in zip(PARTITION_COLUMNS, values))
 
 
 def months_of(df: DataFrame) -> DataFrame:

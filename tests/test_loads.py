@@ -13,7 +13,7 @@ from landfall.plans.dimensions import CLEAN_ARRIVALS_SQL
 from landfall.plans.fact_store import FactStore
 from landfall.plans.inputs import StarInputs
 from landfall.sources.tables import RawTables
-from tests.conftest import assert_same_rows, data_root, duck_for
+from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_spark
 
 
 def fresh(base: str) -> str:
@@ -36,8 +36,7 @@ def test_write_fact_by_month_counts_and_rerun(spark, base):
     con = duck_for(root)
     assert_same_rows(LD.write_fact_by_month(spark, root, target), con, want)
     assert_same_rows(LD.write_fact_by_month(spark, root, target), con, want)
-    stored = spark.read.parquet(target + "/fact").select(*StarInputs(spark, root).arrivals().columns)
-    assert_same_rows(stored, con, CLEAN_ARRIVALS_SQL)
+    assert_same_rows(FactStore(spark, target + "/fact").read(), con, CLEAN_ARRIVALS_SQL)
 
 
 def test_reload_filing_month_keeps_other_months(spark, base):
@@ -113,3 +112,33 @@ def test_loading_export_by_export_equals_full_load(spark, base):
     for name in sorted(files):
         LD.reload_export(spark, root, store, name)
     assert_same_rows(store.read(), duck_for(root), CLEAN_ARRIVALS_SQL)
+
+
+def test_a_merge_that_fails_midway_leaves_the_fact_whole(spark, base):
+    fact = StarInputs(spark, data_root("odd")).arrivals()
+    store = FactStore(spark, fresh(base) + "/fact")
+    store.replace_all(fact)
+    before = rows_of_spark(store.read())
+    months = store.versions()
+    assert len(months) > 2
+    # Some months are written before a row of another one stops the job.
+    stop = "if(i94mon = 7, raise_error('made up for the test'), airline) AS airline"
+    broken = store.read().selectExpr(*(stop if c == "airline" else f"`{c}`" for c in fact.columns))
+    with pytest.raises(Exception, match="made up for the test"):
+        LD.merge_staged(store, broken.repartition(12, "i94mon"))
+    assert store.versions() == months and rows_of_spark(store.read()) == before
+    LD.merge_staged(store, store.read().where("i94mon = 7"))
+    changed = {m for m, version in store.versions().items() if version != months[m]}
+    assert changed == {m for m in months if m.endswith("i94mon=7")}
+
+
+def test_replaced_folders_of_a_run_are_dropped(spark, base):
+    fact = StarInputs(spark, data_root("odd")).arrivals().where("i94mon < 4")
+    store = FactStore(spark, fresh(base) + "/fact")
+    for _ in range(3):
+        store.replace_all(fact)
+    store.drop_replaced()
+    assert [f"version={v}" for v in set(store.versions().values())] == os.listdir(store.path + "/data")
+    assert store.read().count() == fact.count()
+    store.replace_all(fact.limit(0))
+    assert store.read().count() == 0 and store.read().schema == fact.schema
