@@ -16,9 +16,9 @@ SAS_MIN_DAYS = (_dt.date(1, 1, 1) - SAS_EPOCH).days
 SAS_MAX_DAYS = (_dt.date(9999, 12, 31) - SAS_EPOCH).days
 
 # Field readings in preference order: two-digit month and day before one
-# digit, a space-padded day last; the year always has four digits.
+# digit; the year always has four digits.
 _MONTH = r"(1[0-2]|0[1-9]|[1-9])"
-_DAY = r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"
+_DAY = r"(3[01]|[12]\d|0[1-9]|[1-9])"
 _YEAR = r"(\d{4})"
 
 _LAYOUTS = {
@@ -49,7 +49,7 @@ def lenient_date_sql(e: str, layout: str) -> str:
     """
     pattern, order = _LAYOUTS[layout]
     year_zero = f"startswith({e}, '0000')" if layout == "ymd" else f"endswith({e}, '0000')"
-    iso = f"translate(regexp_replace({e}, {raw_literal(pattern)}, '{order}'), ' ', '')"
+    iso = f"regexp_replace({e}, {raw_literal(pattern)}, '{order}')"
     return (
         f"(CASE WHEN instr({e}, '-') = 0 AND NOT {year_zero} "
         f"THEN try_to_date({iso}, 'yyyy-M-d') END)"

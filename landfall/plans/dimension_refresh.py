@@ -15,8 +15,8 @@ from landfall.operators import cleaning
 from landfall.operators.ids import with_surrogate_id
 from landfall.plans import feed, quality
 from landfall.plans.inputs import StarInputs
-from landfall.plans.star import FACT_TABLE, production_tables
-from landfall.plans.workspace import job_dir, shared_root
+from landfall.plans.star import FACT_TABLE, production_tables, stored_for_checks
+from landfall.plans.workspace import job_dir
 
 LINEAGE = ("file_name", "delivered_at")
 DEMOGRAPHICS_PREFIX = "us-cities-demographics_"
@@ -155,9 +155,9 @@ def incremental_dimension_refresh(spark: SparkSession, root: str, target: str |
 
 def quality_after_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every check of the star before and after all deliveries, side by side."""
-    before = production_tables(spark, root, materialise_fact=True)
-    shared_root(spark)
-    fact = with_surrogate_id(feed.incremental_refresh_rows(spark, root), "immigration_id").checkpoint()
+    before = production_tables(spark, root, checked_only=True)
+    # Merging shuffles the fact, so its rows are stored before they are numbered.
+    fact = with_surrogate_id(stored_for_checks(feed.incremental_refresh_rows(spark, root)), "immigration_id")
     after = before | {FACT_TABLE: fact} | refreshed_dimensions(spark, root)
     reports = [
         quality.quality_report_frame(tables).selectExpr(f"'{when}' AS star", "*") for when, tables in (("before", before), ("after", after))

@@ -8,7 +8,7 @@ report is computed with one aggregation per table and only the report rows
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,21 +101,41 @@ def required_column_nulls(
     return _union(parts).withColumn("passed", F.col("null_count") == 0)
 
 
+def id_violations(ids: DataFrame) -> DataFrame:
+    """``duplicate_keys`` and ``excess_rows`` of one column of 64-bit ids.
+
+    Ids are marked in bitmaps of 32,768 within each task, so a bitmap instead
+    of its ids is shuffled.  Only buckets with fewer marks than rows are looked
+    at again, id by id; where there are none, adaptive execution drops that
+    second scan.
+    """
+    ids = ids.toDF("id").selectExpr("id", "bitmap_bucket_number(id) AS bucket")
+    seen = ids.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.expr("if(bucket IS NULL, 1, bitmap_count(bitmap_construct_agg(bitmap_bit_position(id))))").alias("different"),
+    )
+    crowded = seen.where("ids > different").select(F.col("bucket").alias("crowded"))
+    repeated = ids.join(crowded, F.col("bucket").eqNullSafe(F.col("crowded"))).groupBy("id").count().where("count > 1")
+    parts = seen.selectExpr("0L AS duplicate_keys", "ids - different AS excess_rows").unionAll(repeated.selectExpr("1L", "0L"))
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("duplicate_keys", "excess_rows")])
+
+
+def group_violations(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``duplicate_keys`` and ``excess_rows`` of a key of any columns."""
+    return table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.count_if(F.col("_n") > 1).alias("duplicate_keys"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("excess_rows"),
+    )
+
+
 def key_violations(tables: Mapping[str, DataFrame], keys=PRIMARY_KEYS) -> DataFrame:
     """How far each table breaks its declared key; NULL equals NULL here."""
     parts = []
     for table, cols in keys:
-        per_key = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        key = tables[table].select(*cols)
+        found = id_violations(key) if [kind for _, kind in key.dtypes] == ["bigint"] else group_violations(key, cols)
         parts.append(
-            per_key.agg(
-                F.count_if(F.col("_n") > 1).alias("duplicate_keys"),
-                F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("excess_rows"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                F.lit(",".join(cols)).alias("key_columns"),
-                "duplicate_keys",
-                "excess_rows",
-            )
+            found.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"), "duplicate_keys", "excess_rows")
         )
     return _union(parts)
 
@@ -210,44 +230,34 @@ def run_gate(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
 
 
 def quality_report_frame(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All checks in one frame: ``table_name, check_name, column_name, observed, passed``."""
-    nonempty = table_row_counts(tables).select(
-        "table_name",
-        F.lit("nonempty").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.col("row_count").alias("observed"),
-        "passed",
-    )
-    nulls = required_column_nulls(tables).select(
-        "table_name",
-        F.lit("no_nulls").alias("check_name"),
-        "column_name",
-        F.col("null_count").alias("observed"),
-        "passed",
-    )
-    keys = key_violations(tables).select(
-        "table_name",
-        F.lit("unique_key").alias("check_name"),
-        F.col("key_columns").alias("column_name"),
-        F.col("excess_rows").alias("observed"),
-        (F.col("excess_rows") == 0).alias("passed"),
+    """All checks in one frame: ``table_name, check_name, column_name, observed, passed``.
+
+    Each table is read once for its rows and NULLs and once for its key; the
+    fact once more for all of its references together.
+    """
+    parts = []
+    for name, table in tables.items():
+        required = [c for t, c in REQUIRED_COLUMNS if t == name]
+        checks = [("nonempty", "CAST(NULL AS STRING)", "row_count", "row_count > 0")]
+        checks += [("no_nulls", f"'{c}'", f"nulls_{c}", f"nulls_{c} = 0") for c in required]
+        checks = [f"struct('{check}' AS check_name, {c} AS column_name, {n} AS observed, {ok} AS passed)" for check, c, n, ok in checks]
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in required])
+        parts.append(counts.selectExpr(f"'{name}' AS table_name", f"inline(array({', '.join(checks)}))"))
+    parts.append(
+        key_violations(tables).selectExpr(
+            "table_name", "'unique_key' AS check_name", "key_columns AS column_name", "excess_rows AS observed", "excess_rows = 0 AS passed"
+        )
     )
-    fact = tables["fact_immigration_events"]
-    orphans = orphan_codes(fact, tables)
-    per_column = []
-    for column, _, _ in FOREIGN_KEYS:
-        per_column.append(
-            orphans.where(F.col("column_name") == column)
-            .agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("bigint").alias("observed"))
-            .select(
-                F.lit("fact_immigration_events").alias("table_name"),
-                F.lit("foreign_key").alias("check_name"),
-                F.lit(column).alias("column_name"),
-                "observed",
-                (F.col("observed") == 0).alias("passed"),
-            )
+    # One row of no arrivals for each reference, so that a whole one is reported too.
+    references = [f"'{column}'" for column, _, _ in FOREIGN_KEYS]
+    orphans = orphan_codes(tables["fact_immigration_events"], tables).select("column_name", "fact_rows")
+    listed = orphans.sparkSession.range(1).selectExpr(f"explode(array({', '.join(references)})) AS column_name", "0L AS fact_rows")
+    parts.append(
+        orphans.unionAll(listed).groupBy("column_name").agg(F.sum("fact_rows").alias("observed")).selectExpr(
+            "'fact_immigration_events' AS table_name", "'foreign_key' AS check_name", "column_name", "observed", "observed = 0 AS passed"
         )
-    return _union([nonempty, nulls, keys] + per_column)
+    )
+    return _union(parts)
 
 
 # Column constraints the loaded tables must meet: (table, column, kind, limit).

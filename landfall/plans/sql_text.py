@@ -44,7 +44,7 @@ def sas_date_sql(v: str) -> str:
 
 
 def lenient_date_sql(v: str, layout: str) -> str:
-    m, d, y = r"(1[0-2]|0[1-9]|[1-9])", r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])", r"(\d{4})"
+    m, d, y = r"(1[0-2]|0[1-9]|[1-9])", r"(3[01]|[12]\d|0[1-9]|[1-9])", r"(\d{4})"
     if layout == "ymd":
         pat, yi, mi, di = f"^{y}{m}{d}$", 1, 2, 3
     else:

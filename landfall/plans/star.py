@@ -35,19 +35,15 @@ DEFAULT_DATABASE = "production"
 
 
 def production_tables(
-    spark: SparkSession, root: str, materialise_fact: bool = False
+    spark: SparkSession, root: str, checked_only: bool = False
 ) -> dict[str, DataFrame]:
     """The nine production tables as plans over the raw tables at ``root``.
 
-    With ``materialise_fact`` the numbered fact is checkpointed to the
-    session's shared checkpoint folder once, so checks that scan it several
-    times read the stored rows instead of re-cleaning the exports.
+    With ``checked_only`` the fact has just the columns that the quality checks
+    read, stored once, so that checks don't clean the exports again.
     """
     star = StarInputs(spark, root)
-    fact = with_surrogate_id(star.arrivals(), "immigration_id")
-    if materialise_fact:
-        shared_root(spark)
-        fact = fact.checkpoint(eager=True)
+    fact = with_surrogate_id(stored_for_checks(star.arrivals()) if checked_only else star.arrivals(), "immigration_id")
     return {
         FACT_TABLE: fact,
         "dim_countries": star.countries(),
@@ -61,6 +57,12 @@ def production_tables(
     }
 
 
+def stored_for_checks(fact: DataFrame) -> DataFrame:
+    """The fact's columns that refer to dimensions, in a reliable checkpoint."""
+    shared_root(fact.sparkSession)
+    return fact.select(*(column for column, _, _ in quality.FOREIGN_KEYS)).checkpoint()
+
+
 def _current_slot(spark: SparkSession, database: str) -> str | None:
     if not spark.catalog.tableExists(f"{database}.{FACT_TABLE}"):
         return None
@@ -120,9 +122,9 @@ def build_star_schema(
 
 def gate_tables_nonempty(spark: SparkSession, root: str) -> DataFrame:
     """Row gate: every production table's row count; fails on an empty one."""
-    return quality.run_gate(
-        spark, "gate_tables_nonempty", quality.table_row_counts(production_tables(spark, root))
-    )
+    # Numbering doesn't change how many rows there are.
+    tables = production_tables(spark, root) | {FACT_TABLE: StarInputs(spark, root).arrivals()}
+    return quality.run_gate(spark, "gate_tables_nonempty", quality.table_row_counts(tables))
 
 
 def gate_required_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +136,7 @@ def gate_required_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """How far each production table breaks its declared primary key."""
-    return quality.key_violations(production_tables(spark, root, materialise_fact=True))
+    return quality.key_violations(production_tables(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +168,7 @@ def describe_arrival_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Emptiness, NULL, key and reference checks over the star in one frame."""
-    return quality.quality_report_frame(production_tables(spark, root, materialise_fact=True))
+    return quality.quality_report_frame(production_tables(spark, root, checked_only=True))
 
 
 def published_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:

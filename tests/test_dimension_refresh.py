@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from landfall.plans import dimension_refresh as R
+from landfall.plans import feed
 from landfall.plans.inputs import StarInputs
-from tests.conftest import data_root, rows_of_spark
+from tests.conftest import data_root, duck_for, rows_of_spark
 
 
 def test_refresh_equals_merging_file_by_file(spark, scratch_dir):
@@ -39,7 +40,26 @@ def test_demographics_are_bound_by_their_header(spark):
 
 
 def test_quality_is_compared_across_the_refresh(spark):
-    rows = {(r.table_name, r.check_name, r.column_name): r for r in R.quality_after_refresh(spark, data_root("sf0.001")).collect()}
+    # Tiny partitions, dealt anew each time a shuffled plan runs: no row may be lost.
+    tiny = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in tiny}
+    for key, value in tiny.items():
+        spark.conf.set(key, value)
+    root = data_root("sf0.001")
+    try:
+        rows = {(r.table_name, r.check_name, r.column_name): r for r in R.quality_after_refresh(spark, root).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    con = duck_for(root)
+    fact = f"({feed.INCREMENTAL_DAILY_REFRESH_SQL})"
+    counted = con.execute(f"SELECT count(*) FROM {fact}").fetchone()[0]
+    assert rows["fact_immigration_events", "nonempty", None].observed_after == counted
+    assert rows["fact_immigration_events", "unique_key", "immigration_id"].observed_after == 0
+    assert rows["fact_immigration_events", "no_nulls", "immigration_id"].observed_after == 0
+    codes = [r.arrival_mode_code for r in StarInputs(spark, root).arrival_modes().collect()]
+    orphans = con.execute(f"SELECT count(*) FROM {fact} WHERE NOT list_contains($1, i94mode)", [codes]).fetchone()[0]
+    assert rows["fact_immigration_events", "foreign_key", "i94mode"].observed_after == orphans
     assert len(rows) == 9 + len(R.quality.REQUIRED_COLUMNS) + len(R.quality.PRIMARY_KEYS) + len(R.quality.FOREIGN_KEYS)
     for row in rows.values():
         assert row.newly_failed == (row.passed_before and not row.passed_after)

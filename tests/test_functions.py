@@ -39,11 +39,12 @@ def test_year_first_dates(spark):
 def test_month_first_dates(spark):
     got = one_col(spark, ["10292016", "1012016", "12319999", "D/S", "00000000", "02302016", "1 52016"],
                   lenient_date("v", "mdy"))
-    assert got == [dt.date(2016, 10, 29), dt.date(2016, 10, 1), dt.date(9999, 12, 31), None, None, None,
-                   dt.date(2016, 1, 5)]
+    assert got == [dt.date(2016, 10, 29), dt.date(2016, 10, 1), dt.date(9999, 12, 31), None, None, None, None]
 
 
 def _strptime(text: str, fmt: str):
+    if " " in text:  # Python takes a blank for a leading zero
+        return None
     try:
         return dt.datetime.strptime(text, fmt).date()
     except ValueError:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from landfall.plans import analytics, dimensions, feed, revisions, star
+from landfall.plans import analytics, dimensions, feed, quality, revisions, star
 from tests.conftest import data_root
 
 FACT_QUERIES = [
@@ -52,3 +52,20 @@ def test_dedup_reduces_before_shuffle(spark):
     plan = executed(dimensions.deduplicate_arrivals(spark, data_root("sf0.001")))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_quality_report_reads_the_fact_once_for_each_kind_of_check(spark, scratch_dir):
+    tables = star.production_tables(spark, data_root("sf0.001"))
+    path = f"{scratch_dir}/fact_for_checks"
+    tables[star.FACT_TABLE].write.parquet(path)
+    plan = executed(quality.quality_report_frame(tables | {star.FACT_TABLE: spark.read.parquet(path)}))
+    # Rows and NULLs; bitmaps of ids, twice planned and once run; crowded ids, most often none; references.
+    scans = [s for s in re.findall(r"FileScan parquet \[[^\n]*", plan) if "fact_for_checks" in s]
+    assert 0 < len(scans) <= 5
+
+
+def test_repeated_ids_are_counted_through_bitmaps(spark):
+    ids = [*range(70_000), 5, 5, 40_000, None, None, None, -1, -1, 2**40, 2**40]
+    table = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    found, plain = quality.id_violations(table).first(), quality.group_violations(table, ["id"]).first()
+    assert tuple(found) == tuple(plain) == (5, 7)
