@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.ids import with_surrogate_id
@@ -12,57 +9,14 @@ from landfall.plans import analytics, quality
 from landfall.plans.dimension_refresh import LINEAGE, refreshed_dimensions
 from landfall.plans.inputs import StarInputs
 from landfall.plans.loads import DailyRefresh
-from landfall.plans.star import FACT_TABLE, TABLE_NAMES, production_tables
+from landfall.plans.published import PublishedStar
+from landfall.plans.star import FACT_TABLE, production_tables
 from landfall.plans.workspace import job_dir
 
 FILES_PER_COMMIT = 50
 ANSWER_COLUMNS = ("i94cit", "i94addr", "city", "visatype")
 
 
-class PublishedStar:
-    """The nine tables in force under ``folder``, named by a log of paths."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def paths(self) -> dict[str, str]:
-        """Path of each published table; none before the first run."""
-        try:
-            log = self.spark.read.parquet(f"{self.folder}/published")
-        except AnalysisException:
-            return {}
-        return {r[0]: r[1] for r in log.groupBy("table_name").agg({"published": "max"}).selectExpr(
-            "table_name", "`max(published)`.path").collect()}
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(path) for name, path in self.paths().items()}
-
-    def publish(self, refreshed: dict[str, DataFrame], start: dict[str, DataFrame]) -> str:
-        """Publish the refreshed tables that pass their gate; returns the version.
-
-        A table passes with rows and no NULL in its required column.  One that
-        fails keeps its earlier content, at first that of ``start``, and does
-        not hold the others back.  All paths change in one commit.
-        """
-        version, earlier, new = f"version-{uuid.uuid4().hex}", self.paths(), []
-        for name in TABLE_NAMES:
-            path = f"{self.folder}/{version}/{name}"
-            if name in refreshed:
-                refreshed[name].write.parquet(path)
-                missing = " OR ".join(f"{c} IS NULL" for t, c in quality.REQUIRED_COLUMNS if t == name) or "false"
-                rows, nulls = self.spark.read.parquet(path).selectExpr("count(*)", f"count_if({missing})").first()
-                if rows and not nulls:
-                    new.append((name, path))
-                    continue
-            if name not in earlier:
-                start[name].write.parquet(f"{path}-start")
-                new.append((name, f"{path}-start"))
-        log = self.spark.createDataFrame(new, "table_name string, path string").coalesce(1)
-        log.selectExpr("table_name", "struct(current_timestamp() AS at, path) AS published").write.mode("append").parquet(f"{self.folder}/published")
-        return version
-
-
 def scheduled_star_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Bring the star up to date with all deliveries and answer the three queries.
 

@@ -33,14 +33,8 @@ def lines_of(code_list_lines: DataFrame, file_name: str) -> DataFrame:
 
 
 def read_code_list_file(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines of code-list text files at ``path`` (ISO-8859-1)."""
-    return (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("lineSep", "\n")
-        .text(path)
-        .select(F.regexp_replace("value", "\r$", "").alias("line"))
-        .where(F.col("line") != "")
-    )
+    """The non-empty lines of code-list text files (UTF-8) at ``path``."""
+    return spark.read.text(path, lineSep="\n").select(F.regexp_replace("value", "\r$", "").alias("line")).where("line <> ''")
 
 
 def split_pairs(lines: DataFrame, sep: str = "=", carry: Sequence[str] = ()) -> DataFrame:

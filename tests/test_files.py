@@ -47,7 +47,7 @@ def test_demographics_file_and_code_list_file(spark, tmp):
                       "City;State;Median Age;Male Population;Female Population;Total Population;"
                       "Number of Veterans;Foreign-born;Average Household Size;State Code;Race;Count\n"
                       "Alpha;Somewhere;33.8;10;11;21;1;2;2.5;AA;Asian;5\n")
-    row = FS.read_demographics_file(spark, demo).first()
+    row = FS.read_demographics_files(spark, [demo]).first()
     assert row.city == "Alpha" and row.median_age == "33.8" and row.file_name == "us-cities-demographics.csv"
     codes = write_text(os.path.join(tmp, "countries_codes.txt"), "  101 =  'ALBANIA'\n\n582 = 'MEXICO'\n")
     pairs = split_pairs(read_code_list_file(spark, codes)).collect()

@@ -21,7 +21,7 @@ def test_every_value_at_the_share_is_reported(spark):
 
 
 def test_quotes_and_separators_survive_a_round_trip(spark):
-    rows = [('say "hi"', "a|b"), ("back\\slash", 'a"|b'), ("plain", "x")]
+    rows = [("two\nlines", 'a"\n\nb'), ('say "hi"', "a|b"), ("back\\slash", 'a"|b'), ("plain", "x")]
     schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
     path = tempfile.mkdtemp() + "/out"
     files.write_delimited(spark.createDataFrame(rows, schema), path, "|")
