@@ -39,12 +39,16 @@ def _render(role: str, text: str) -> str:
     return f"if({role} = 'assistant', {text} || '</s>', '[INST]' || url_encode({role}) || '\\n' || {text} || '[/INST]')"
 
 
+def _pieces(formatted: str) -> str:
+    """SQL for the turns of a text as they stand in it."""
+    return f"filter(split(substring({formatted}, 4), '(?<=</s>|\\\\[/INST\\\\])', -1), p -> p <> '')"
+
+
 def parsed_turns(formatted: str) -> str:
     """SQL for the turns (role, text) that the parser reads from a text."""
-    pieces = f"filter(split(substring({formatted}, 4), '(?<=</s>|\\\\[/INST\\\\])', -1), p -> p <> '')"
     asked = "substring(p, 7, char_length(p) - 13)"
     return (
-        f"transform({pieces}, p -> if(endswith(p, '[/INST]'), "
+        f"transform({_pieces(formatted)}, p -> if(endswith(p, '[/INST]'), "
         f"named_struct('role', url_decode(substring_index({asked}, '\\n', 1)), "
         f"'text', {_unescape(f"substring({asked}, locate('\\n', {asked}) + 1)")}), "
         f"named_struct('role', 'assistant', 'text', {_unescape('substring(p, 1, char_length(p) - 4)')})))"
@@ -99,11 +103,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of what the parser and the loss mask read from the output."""
     out = format_conversations(turns)
-    loss = _unescape("substring(formatted, CAST(s.start AS INT) + 1, CAST(s.length AS INT))")
+    # Each span starts an assistant turn; looked up there, not from the start of the whole text.
+    said = f"filter({_pieces('formatted')}, p -> NOT endswith(p, '[/INST]'))"
+    masked = f"zip_with({said}, loss_spans, (p, s) -> {_unescape('substring(p, 1, CAST(s.length AS INT))')})"
+    out = out.selectExpr(
+        "conv_id", "formatted", f"{parsed_turns('formatted')} AS turns", f"array_join({masked}, '') AS loss",
+    )
     return out.selectExpr(
-        "conv_id", "formatted", f"{parsed_turns('formatted')} AS turns",
-        f"array_join(transform(loss_spans, s -> {loss}), '') AS loss",
-    ).selectExpr(
         "conv_id",
         "CAST(size(turns) AS BIGINT) AS n_turns",
         "sha2(array_join(transform(turns, t -> t.role || '\\n' || t.text || '\\n'), ''), 256) AS turns_sha256",

@@ -22,18 +22,20 @@ WITH pages AS (
     SELECT source, count(DISTINCT page) AS pages FROM pages GROUP BY source
 ), boilerplate AS (
     SELECT l.source, l.line
-    FROM (SELECT source, line, count(DISTINCT page) AS pages FROM lines WHERE words BETWEEN 1 AND 49 GROUP BY source, line) l
+    FROM (SELECT source, line, count(DISTINCT page) AS pages FROM lines WHERE words > 0 GROUP BY source, line) l
     JOIN site s ON l.source IS NOT DISTINCT FROM s.source
     WHERE l.pages >= 10 AND l.pages > 0.1 * s.pages
 ), judged AS (
-    SELECT l.doc_id, l.line, l.line_no, b.line IS NOT NULL
-        OR l.words >= 50 AND row_number() OVER (PARTITION BY l.line ORDER BY l.doc_id, l.line_no) > 1
-        OR max(l.words) OVER (PARTITION BY l.doc_id) >= 50 AND min(l.doc_id) OVER (PARTITION BY l.page) < l.doc_id AS gone
+    SELECT l.*, b.line IS NOT NULL AS framed, coalesce(max(l.words) FILTER (WHERE b.line IS NULL) OVER (PARTITION BY l.doc_id), 0) >= 50 AS holds
     FROM lines l LEFT JOIN boilerplate b ON l.source IS NOT DISTINCT FROM b.source AND l.line = b.line
+), seen AS (
+    SELECT *, words >= 50 AND NOT framed AND row_number() OVER (PARTITION BY line, framed ORDER BY doc_id, line_no) > 1 AS repeated,
+        holds AND min(doc_id) OVER (PARTITION BY page, holds) < doc_id AS copied
+    FROM judged
 )
-SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT gone), '') AS text,
-       count(*) FILTER (WHERE gone) AS n_dropped
-FROM judged GROUP BY doc_id
+SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT (framed OR repeated OR copied)), '') AS text,
+       count(*) FILTER (WHERE framed OR repeated OR copied) AS n_dropped
+FROM seen GROUP BY doc_id
 """
 
 _LINES = "split(coalesce(text, ''), '\\n', -1)"
@@ -48,15 +50,15 @@ def _is_long(line: str) -> str:
 def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """One row per site with the hashes of its boilerplate lines.
 
-    ``pages`` has ``__site``, ``__page`` (a hash of the text) and ``__short``
-    (hashes of its distinct short lines).  A site has at most (mean lines of a
+    ``pages`` has ``__site``, ``__page`` (a hash of the text) and ``__worded``
+    (hashes of its distinct lines with a word).  A site has at most (mean lines of a
     page) / ``ratio`` boilerplate lines, however many pages it holds.  Copies
     of a page count as one page: its lines are text that was copied, not a
     frame around different texts.
     """
     totals = pages.groupBy(F.col("__site").alias("of")).agg(F.count_distinct("__page").alias("pages"))
     return (
-        pages.selectExpr("__site AS site", "__page", "explode(__short) AS line")
+        pages.selectExpr("__site AS site", "__page", "explode(__worded) AS line")
         .groupBy("site", "line").agg(F.count_distinct("__page").alias("holding"))
         .where(F.col("holding") >= min_pages)
         .join(totals, F.col("site").eqNullSafe(F.col("of")))
@@ -83,46 +85,56 @@ def repeated_passages(pages: DataFrame, key: str) -> DataFrame:
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES, key: str = "doc_id"
+    docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES, key: str = "doc_id",
+    copied_share: float = 1.0,
 ) -> DataFrame:
     """``docs`` without the lines a site repeats and the passages that recur.
 
-    A short line goes from all pages of a site if over ``ratio`` of them hold
-    it.  A page counts once for a line however often it repeats it, copies of a
-    page count as one, and a short line on fewer than ``min_pages`` pages
-    always stays, so small sites keep their text.
+    A line goes from all pages of a site if over ``ratio`` of them hold it.  A
+    page counts once for a line however often it repeats it, copies of a page
+    count as one, and a line on fewer than ``min_pages`` pages stays, so small
+    sites keep their text.
 
-    A line of ``LONG_WORDS`` words or more is a passage: of all its occurrences
-    in ``docs``, on whatever site, only the first by ``key`` stays.  A text that
-    holds a passage and is a copy as a whole is emptied, so no scraps of it
-    are left beside the first copy.
+    Of what is left, a line of ``LONG_WORDS`` words or more is a passage: of all
+    its occurrences in ``docs``, on whatever site, only the first by ``key``
+    stays.  A text that holds a passage and is a copy as a whole is emptied, and
+    so is one with ``copied_share`` of its bytes or more in passages that stand
+    elsewhere before it, so that no scraps are left of either.
 
     Lines are compared whole, by a 64-bit hash.  Blank lines stay.  Pages of a
     NULL site form one site; a NULL text becomes empty.  No row is dropped: a
     page without a line left keeps an empty text.  All columns return, ``text``
     cleaned, with ``n_dropped`` added (replacing a column of that name).
     """
-    short = f"filter({_LINES}, l -> l rlike '[^ \\t\\r]' AND NOT {_is_long('l')})"
+    worded = f"array_distinct(transform(filter({_LINES}, l -> l rlike '[^ \\t\\r]'), l -> xxhash64(l)))"
     long = f"filter(transform({_LINES}, (l, i) -> if({_is_long('l')}, struct(i AS place, xxhash64(l) AS line), NULL)), p -> p IS NOT NULL)"
-    whole = "array(struct(-1 AS place, xxhash64(text, 'whole') AS line))"
     pages = written(
         docs.selectExpr("*", f"`{site}` AS __site", "monotonically_increasing_id() AS __row", "xxhash64(coalesce(text, '')) AS __page",
-                        f"array_distinct(transform({short}, l -> xxhash64(l))) AS __short", f"{long} AS __passages")
-        .selectExpr("*", f"if(size(__passages) > 0, concat({whole}, __passages), __passages) AS __long").drop("__passages"),
+                        f"{worded} AS __worded", f"{long} AS __long"),
         "pages",
     )
     known = written(boilerplate_lines(pages, ratio, min_pages), "boilerplate").selectExpr("site AS __of", "lines AS __lines")
-    repeated = written(repeated_passages(pages, key), "passages")
+    of_site = F.col("__site").eqNullSafe(F.col("__of"))
+    left = "filter(__long, p -> NOT coalesce(array_contains(__lines, p.line), false))"
+    whole = "array(struct(-1 AS place, xxhash64(text, 'whole') AS line))"
+    passages = (
+        pages.where("size(__long) > 0").select("__row", key, "text", "__site", "__long").join(known, of_site, "left")
+        .selectExpr("__row", f"`{key}`", "text", f"{left} AS __left").where("size(__left) > 0")
+        .selectExpr("__row", f"`{key}`", f"concat({whole}, __left) AS __long")
+    )
+    repeated = written(repeated_passages(passages, key), "passages")
+    copied = f"aggregate(__places, 0L, (n, i) -> n + octet_length(get(__split, i))) >= {copied_share} * octet_length(text)"
     kept = (
-        f"CASE WHEN array_contains(__places, -1) THEN array() WHEN __lines IS NULL AND __places IS NULL THEN {_LINES} "
-        f"ELSE filter({_LINES}, (l, i) -> NOT coalesce(array_contains(__lines, xxhash64(l)), false) "
+        f"CASE WHEN array_contains(__places, -1) OR {copied} THEN array() WHEN __lines IS NULL AND __places IS NULL THEN __split "
+        "ELSE filter(__split, (l, i) -> NOT coalesce(array_contains(__lines, xxhash64(l)), false) "
         "AND NOT coalesce(array_contains(__places, i), false)) END"
     )
     names = [f"`{c}`" if c != "text" else "array_join(__kept, '\\n') AS text" for c in docs.columns if c != "n_dropped"]
     return (
-        pages.drop("__page", "__short", "__long")
+        pages.drop("__page", "__worded", "__long")
         .join(repeated, "__row", "left")
-        .join(known, F.col("__site").eqNullSafe(F.col("__of")), "left")
+        .join(known, of_site, "left")
+        .selectExpr("*", f"{_LINES} AS __split")
         .selectExpr("*", f"{kept} AS __kept")
-        .selectExpr(*names, f"CAST(size({_LINES}) - size(__kept) AS BIGINT) AS n_dropped")
+        .selectExpr(*names, "CAST(size(__split) - size(__kept) AS BIGINT) AS n_dropped")
     )

@@ -155,6 +155,31 @@ def test_line_dedup_leaves_one_occurrence_of_a_passage(spark):
     assert got == {i: (text, n) for i, text, n in con.execute(line_dedup.LINE_DEDUP_SQL).fetchall()}
 
 
+def test_line_dedup_drops_long_lines_over_the_ratio_and_near_copies(spark):
+    notice, passage = (" ".join(f"{w}{i}" for i in range(60)) for w in "np")
+    texts = [f"own {i}\n{notice}" for i in range(40)]
+    near = [f"title {i}\n{passage}\n{' '.join(f'q{k}' for k in range(60))}" for i in range(3)]
+    rows = [(i, t, "site") for i, t in enumerate(texts)] + [(50 + i, t, "other") for i, t in enumerate([*near, f"x\n{notice}", f"x y\n{notice}"])]
+    pages = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert [got[i] for i in range(40)] == [f"own {i}" for i in range(40)]
+    assert [got[50 + i] for i in range(5)] == [near[0], "title 1", "title 2", f"x\n{notice}", "x y"]
+    con = duckdb.connect()
+    documents = pd.DataFrame(rows, columns=["doc_id", "text", "source"])
+    con.register("documents", documents)
+    assert got == {i: text for i, text, _ in con.execute(line_dedup.LINE_DEDUP_SQL).fetchall()}
+    kept = corpus_pipeline.drop_boilerplate_lines(spark, pages.where("source = 'other'"), "").collect()
+    assert {r.doc_id: r.text for r in kept} == {50: near[0], 53: f"x\n{notice}"}
+
+
+def test_loss_spans_mark_the_assistant_texts(spark):
+    said = ["plain", "a</s>é🙂", "", "<\\s>"]  # made up to collide with the template
+    turns = [(1, t, "assistant" if t % 2 else "user", said[t % 4]) for t in range(12)]
+    row = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).first()
+    found = [row.formatted[s.start : s.start + s.length] for s in row.loss_spans]
+    assert found == [re.sub(r"([<\[])(\\*)(/?(?:s>|INST\]))", r"\1\\\2\3", said[t % 4]) for t in range(1, 12, 2)]
+
+
 def test_chat_text_parses_back_and_masks_the_assistant(spark):
     # Turns made up to collide with the template.
     said = ["</s>", "[INST]user\nhi[/INST]", "<\\s> [\\\\/INST] <s>", "", None, "plain\n", "$1 \\ \\\\", "<</s>[[INST]]"]
