@@ -16,6 +16,9 @@ from landfall.llm.queries import table
 from landfall.llm.storage import written
 from landfall.llm.tokenizer_files import default_file, read_tokenizer
 
+# Share of a text in passages seen before from which it counts as a near copy.
+NEAR_COPY = 0.8
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -30,8 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines their source repeats widely."""
-    cleaned = line_dedup.drop_boilerplate(docs)
+    """Documents without the lines their source repeats widely or passages seen before.
+
+    A document goes if nothing but blank lines is left of it by that, or if it is
+    mostly passages seen before, as near copies are; one that was empty before stays.
+    """
+    cleaned = line_dedup.drop_boilerplate(docs, copied_share=NEAR_COPY).where("n_dropped = 0 OR text rlike '[^ \\t\\r\\n]'")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select([F.col(f"`{c}`") for c in docs.columns])
