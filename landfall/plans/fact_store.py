@@ -138,6 +138,11 @@ def month_folder(*values: int | None) -> str:
     return "/".join(f"{c}={_NULL_FOLDER if v is None else v}" for c, v in zip(PARTITION_COLUMNS, values))
 
 
+def month_folder_sql() -> str:
+    """SQL for the folder name of a row's filing year and month."""
+    return "concat_ws('/', " + ", ".join(f"concat('{c}=', coalesce(CAST({c} AS STRING), '{_NULL_FOLDER}'))" for c in PARTITION_COLUMNS) + ")"
+
+
 def months_of(df: DataFrame) -> DataFrame:
     """Distinct (i94yr, i94mon) pairs of ``df``."""
     return df.select(*PARTITION_COLUMNS).distinct()

@@ -9,6 +9,7 @@ from landfall.functions import ident, strip_space_sql
 from landfall.operators.cleaning import ARRIVAL_COLUMNS, NATURAL_KEY
 from landfall.plans import feed
 from landfall.plans.dimensions import DEDUPLICATE_ARRIVALS_SQL, deduplicate_arrivals
+from landfall.plans.fact_store import MonthStore, month_folder_sql
 from landfall.plans.inputs import StarInputs
 from landfall.plans.loads import DailyRefresh
 from landfall.plans.sql_text import strip_sql, with_star
@@ -17,6 +18,7 @@ from landfall.sources.tables import RawTables
 
 FIRST_DAY, LAST_DAY = "2016-01-01", "2016-12-31"
 FILES_PER_COMMIT = 50
+TOTALS_COLUMNS = ("i94yr", "i94mon", "breakdown", "code", "arrivals", "departed", "stay_days")
 
 
 # ------------------------------------------------------------ visitors by day
@@ -186,21 +188,41 @@ def dashboard_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def refresh_totals(facts: MonthStore, totals: MonthStore) -> list[str]:
+    """Bring the stored totals up to date with the fact; returns the months read.
+
+    Each month's totals name the version of the fact's month that they were
+    counted from, so only months that changed since are read and replaced, all
+    in one commit.  A run stopped before that leaves the earlier totals.
+    """
+    taken = {}
+    if totals.exists():
+        known = totals.read_stored().selectExpr(f"{month_folder_sql()} AS month", "counted_from").distinct()
+        taken = {row.month: row.counted_from for row in known.collect()}  # one row per month
+    changed = {month: version for month, version in facts.versions().items() if taken.get(month) != version}
+    if changed:
+        versions = F.broadcast(facts.spark.createDataFrame(list(changed.items()), "month string, counted_from string"))
+        counted = dashboard_totals(facts.read_months(changed)).withColumn("month", F.expr(month_folder_sql()))
+        totals.replace_months(counted.join(versions, "month"))
+    return sorted(changed)
+
+
 def refresh_dashboard_totals(
     spark: SparkSession, root: str, target: str | None = None, files_per_commit: int = FILES_PER_COMMIT
 ) -> DataFrame:
     """The dashboard's totals after taking up every update file not yet applied.
 
-    ``target`` keeps the fact and the log of applied files between runs; a
-    restated record's earlier row leaves the fact, and so the totals.  Each
-    run writes a new version of the dashboard table and returns it.
+    ``target`` keeps the fact, the log of applied files and the dashboard table
+    between runs.  A restated record's earlier row leaves the fact, and so the
+    totals of its month, which are counted anew; other months are not read.
     """
-    refresh = DailyRefresh(spark, target or job_dir(spark, "dashboard"))
+    folder = (target or job_dir(spark, "dashboard")).rstrip("/")
+    refresh = DailyRefresh(spark, folder)
     refresh.start(StarInputs(spark, root).arrivals())
     refresh.run(RawTables(spark, root).feed_lines, files_per_commit=files_per_commit)
-    path = f"{job_dir(spark, 'dashboard_totals')}/totals"
-    dashboard_totals(refresh.store.read()).write.parquet(path)
-    return spark.read.parquet(path)
+    totals = MonthStore(spark, f"{folder}/totals", [*TOTALS_COLUMNS, "counted_from"])
+    refresh_totals(refresh.store, totals)
+    return totals.read_stored().select(*TOTALS_COLUMNS)
 
 
 _TOTALS = "count(*) AS arrivals, count(depdate) AS departed, CAST(coalesce(sum(depdate - arrdate), 0) AS BIGINT) AS stay_days"

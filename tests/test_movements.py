@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from landfall.plans import movements as M
+from landfall.plans.fact_store import FactStore
 from tests.conftest import assert_same_rows, data_root, duck_for, rows_of_spark
 
 CASES = [
@@ -39,3 +40,15 @@ def test_dashboard_takes_up_each_file_once(spark, scratch_dir):
     assert rows_of_spark(first) == rows_of_spark(again)
     log = M.DailyRefresh(spark, target).applied()
     assert log.count() == log.select("file_name").distinct().count()
+
+
+def test_dashboard_reads_only_changed_months(spark, scratch_dir):
+    fact = M.StarInputs(spark, data_root("odd")).arrivals()
+    facts = FactStore(spark, f"{scratch_dir}/changed/fact")
+    totals = M.MonthStore(spark, f"{scratch_dir}/changed/totals", [*M.TOTALS_COLUMNS, "counted_from"])
+    facts.replace_all(fact)
+    assert M.refresh_totals(facts, totals) == sorted(facts.versions()) and M.refresh_totals(facts, totals) == []
+    facts.replace_months(facts.read().where("i94mon = 5").selectExpr("* EXCEPT (i94port)", "'NEW' AS i94port").limit(3))
+    assert [m for m in M.refresh_totals(facts, totals) if not m.endswith("i94mon=5")] == []
+    whole = M.dashboard_totals(facts.read()).select(*M.TOTALS_COLUMNS)
+    assert rows_of_spark(totals.read_stored().select(*M.TOTALS_COLUMNS)) == rows_of_spark(whole)
