@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from landfall.llm.storage import stored
 
-MAX_LISTS = 1024
+MAX_LISTS = 8192
 SAMPLE_ROWS = 30_000
 SAMPLE_QUERIES = 300
 TARGET_RECALL = 0.97
 PART_ROWS = 8192
-PART_QUERIES = 2048
+PART_QUERIES = 16_384
 COLUMN_BLOCK = 16
 SIGNIFICANCE = 2.1
 SEED = 11
@@ -35,6 +35,17 @@ class ListIndex:
         """Lists in order of distance, one row per vector."""
         return np.argsort((self.centers**2).sum(axis=1) - 2 * vectors @ self.centers.T, axis=1, kind="stable")
 
+    def home_lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The nearest list of each vector."""
+        return _nearest_center(vectors, self.centers)
+
+
+def _nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Index of each vector's nearest centre, a block of vectors at a time."""
+    squares = (centers**2).sum(axis=1)
+    blocks = (vectors[i : i + 1024] for i in range(0, len(vectors), 1024))
+    return np.concatenate([np.argmin(squares - 2 * block @ centers.T, axis=1) for block in blocks])
+
 
 def _stack(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
@@ -71,14 +82,14 @@ def build_index(vectors: DataFrame, seed: int = SEED) -> ListIndex | None:
     lists = int(min(MAX_LISTS, max(1, count**0.5 // 2), len(sample)))
     centers = sample[random.choice(len(sample), lists, replace=False)]
     for _ in range(8):
-        nearest = np.argmin((centers**2).sum(axis=1) - 2 * sample @ centers.T, axis=1)
+        nearest = _nearest_center(sample, centers)
         sums, sizes = np.zeros_like(centers), np.bincount(nearest, minlength=lists)
         np.add.at(sums, nearest, sample)
         centers = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1], sample.shape[1])))[0]
     index = ListIndex(centers, rotation, lists)
 
-    home = index.nearest_lists(sample)[:, 0]
+    home = index.home_lists(sample)
     queries = random.choice(len(sample), min(SAMPLE_QUERIES, len(sample)), replace=False)
     place = np.argsort(index.nearest_lists(sample[queries]), axis=1)
     needed = []
@@ -119,14 +130,18 @@ def scan_list(
     return ids[left][best], score[best]
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, part_rows: int = PART_ROWS, part_queries: int = PART_QUERIES
+) -> DataFrame:
     """The ``k`` nearest found of every query among all ``vectors``.
 
     Both tables come from ``usable_vectors``; a row is no candidate for a query
     of its own ``vec_id``.  Each row joins the list of its nearest centre and
     each query probes its nearest lists, more of them where they hold few rows,
-    so that a query gets all candidates if there are fewer than ``k``.  A long
-    list is cut into parts, each searched by a task of its own.  Equal
+    so that a query gets all candidates if there are fewer than ``k``.  The
+    number of lists grows with the table.  A long list is cut into parts of
+    ``part_rows``, each searched by a task of its own for up to
+    ``part_queries`` queries at a time, which is how often its rows are sent.  Equal
     distances rank by ``vec_id``; repeated rows are candidates of their own.
     Rows of ``queries`` that share a ``vec_id`` are one query, by the least of
     their vectors.
@@ -144,7 +159,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(list=shared.value.nearest_lists(_stack(batch["vector"]))[:, 0])
+                yield batch.assign(list=shared.value.home_lists(_stack(batch["vector"])))
 
     listed = stored(vectors.mapInPandas(assign, "vec_id bigint, vector array<double>, list int"))
     sizes = np.zeros(len(index.centers), np.int64)
@@ -168,7 +183,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     for row in probes.groupBy("list").count().collect():  # one row per list
         asked[row["list"]] = row["count"]
     parts = spark.createDataFrame(
-        pd.DataFrame({"list": np.arange(len(sizes)), "rows": -(-sizes // PART_ROWS), "turns": -(-asked // PART_QUERIES)}),
+        pd.DataFrame({"list": np.arange(len(sizes)), "rows": -(-sizes // part_rows), "turns": -(-asked // part_queries)}),
         "list int, rows int, turns int",
     ).where("rows > 0 AND turns > 0")
 

@@ -95,3 +95,15 @@ def test_a_repeated_query_is_searched_once(spark):
     vectors = vector_search.usable_vectors(spark.createDataFrame([*rows, rows[0]], "vec_id bigint, embedding array<double>"))
     found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in found] == [(i, i) for i in range(1, 11)]
+
+
+def test_lists_cut_into_parts_still_find_the_nearest(spark):
+    data = np.random.default_rng(5).standard_normal((900, 6))
+    vectors = vector_search.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>"))
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), part_rows=25, part_queries=4).collect()
+    assert len({(r.query_id, r.vec_id) for r in found}) == len({(r.query_id, r["rank"]) for r in found}) == len(found) == 450
+    hits = 0
+    for query in range(0, 900, 20):
+        near = np.argsort(((data - data[query]) ** 2).sum(axis=1))[1:11]
+        hits += len(set(near.tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.9 * 450
