@@ -18,7 +18,7 @@ from landfall.llm.storage import bound_batches, written
 from landfall.llm.tokenizer_files import TokenizerFile
 
 LANE_TOKENS = 256
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
 # Words and gaps that a byte-level tokenizer with its own pattern never merges across.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _STORED = (
