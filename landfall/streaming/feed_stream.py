@@ -10,7 +10,10 @@ the last committed batch; each sink is written so that replaying a batch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import feed as feedplans
@@ -139,6 +142,12 @@ def stream_feed_daily_counts(spark: SparkSession, root: str, target: str | None
 # ------------------------------------------------------------ late files
 
 
+def named_day() -> Column:
+    """The day in an update file's name, NULL where there is none."""
+    digits = F.regexp_extract("file_name", r"i94_upd_(\d{8})", 1)
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
 def late_files(lines: DataFrame) -> DataFrame:
     """One row per update file delivered more than a day after its named day.
 
@@ -152,11 +161,9 @@ def late_files(lines: DataFrame) -> DataFrame:
         .select("file_name", "delivered_at")
         .dropDuplicates(["file_name"])
     )
-    digits = F.regexp_extract("file_name", r"i94_upd_(\d{8})", 1)
-    named = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
     out = files.select(
         "file_name",
-        named.alias("named_day"),
+        named_day().alias("named_day"),
         F.col("delivered_at"),
     ).withColumn("days_late", F.datediff(F.to_date("delivered_at"), F.col("named_day")))
     return out.where(F.col("days_late") > 1)
@@ -172,7 +179,98 @@ def stream_late_file_alerts(spark: SparkSession, root: str, target: str | None =
     return spark.read.parquet(sink).select("file_name", "named_day", "delivered_at", "days_late")
 
 
+# --------------------------------------------------------- missing daily files
+
+DEADLINE_HOUR = 7
+
+
+def missing_days(deliveries: DataFrame, first_day: str, since: datetime | None, until: datetime) -> DataFrame:
+    """Days without their file at the deadline, for deadlines from ``since`` up to before ``until``.
+
+    A delivery counts from the first deadline that it meets.  One row per such
+    day goes through the running maximum, so its single window stays as short
+    as the calendar.
+    """
+    hour = f"make_interval(0, 0, 0, 0, {DEADLINE_HOUR})"
+    first = f"DATE'{first_day}'"
+    met = f"greatest({first}, date_add(CAST(delivered_at - {hour} AS DATE), if(date_trunc('DAY', delivered_at - {hour}) = delivered_at - {hour}, 0, 1)))"
+    arrived = deliveries.selectExpr("named_day", f"{met} AS day")
+    latest = arrived.groupBy("day").agg(F.max("named_day").alias("latest"))
+    in_time = arrived.where("day <= named_day").select(F.col("named_day").alias("day")).distinct().withColumn("came", F.lit(True))
+    last = f"CAST(TIMESTAMP_NTZ'{until}' AS DATE)"
+    days = deliveries.sparkSession.range(1).selectExpr(
+        f"explode(if({first} <= {last}, sequence({first}, {last}, INTERVAL 1 DAY), array())) AS day"
+    )
+    deadline = f"(CAST(day AS TIMESTAMP_NTZ) + {hour})"
+    checked = (
+        days.join(latest, "day", "left").join(in_time, "day", "left")
+        .selectExpr("day", "max(latest) OVER (ORDER BY day) AS latest_day", "came")
+        .where(f"came IS NULL AND {deadline} < TIMESTAMP_NTZ'{until}'")
+    )
+    if since is not None:
+        checked = checked.where(f"{deadline} >= TIMESTAMP_NTZ'{since}'")
+    return checked.select("day", "latest_day")
+
+
+class MissingFileAlerts:
+    """Alerts for days whose update file had not come by the deadline.
+
+    Lines arrive in order of delivery.  Each batch writes its files and its
+    alerts to partitions of its own, so a replayed batch replaces what it wrote.
+    A deadline is judged once a later delivery shows that it has passed; the
+    one that equals the last delivery is judged when :meth:`read` is called.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, first_day: str = "2016-01-01"):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.first_day = first_day
+
+    def _deliveries(self) -> DataFrame:
+        schema = "named_day date, delivered_at timestamp_ntz, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/deliveries")
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch_id={batch_id}")
+
+    def _check(self, batch: DataFrame, batch_id: int) -> None:
+        files = batch.where("line_no = 1").select(named_day().alias("named_day"), "delivered_at").distinct()
+        self._write(files, "deliveries", batch_id)
+        seen = self._deliveries().where(F.col("batch_id") <= batch_id)
+        before, now = seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("delivered_at"))), F.max("delivered_at")).first()
+        if now is not None:
+            self._write(missing_days(seen, self.first_day, before, now), "alerts", batch_id)
+
+    def follow(self, lines: DataFrame, available_now: bool = True):
+        """Check each micro-batch of update lines as it comes."""
+        return _run(lines.writeStream.foreachBatch(self._check), f"{self.folder}/checkpoint", available_now)
+
+    def read(self) -> DataFrame:
+        """All alerts so far: the missing day and the latest day that had come."""
+        try:
+            seen = self._deliveries()
+            last = seen.agg(F.max("delivered_at")).first()[0]
+        except AnalysisException:
+            last = None
+        if last is None:
+            return self.spark.createDataFrame([], "day date, latest_day date")
+        told = self.spark.read.schema("day date, latest_day date").parquet(f"{self.folder}/alerts").select("day", "latest_day")
+        return told.unionByName(missing_days(seen, self.first_day, last, last + timedelta(microseconds=1)))
+
+
+def stream_missing_daily_files(
+    spark: SparkSession, root: str, target: str | None = None, first_day: str = "2016-01-01"
+) -> DataFrame:
+    """Days whose update file had not come by seven in the morning."""
+    alerts = MissingFileAlerts(spark, target or job_dir(spark, "stream_missing_daily_files"), first_day)
+    alerts.follow(read_feed_stream(spark, _feed_path(root)))
+    return alerts.read()
+
+
 __all__ = [
+    "MissingFileAlerts",
+    "missing_days",
+    "stream_missing_daily_files",
     "read_feed_stream",
     "keep_fact_merged",
     "count_staged_by_day",
@@ -191,12 +289,25 @@ STREAM_FEED_DAILY_COUNTS_SQL = (
     "SELECT CAST(delivered_at AS DATE) AS delivery_day, i94port, count(*) AS staged_rows "
     f"FROM ({feedplans.STAGED_FEED_SQL}) GROUP BY ALL"
 )
+# Each update file with the day in its name.
+_NAMED_FILES_SQL = (
+    "SELECT file_name, min(delivered_at) AS delivered_at, "
+    "try_cast(try_strptime(regexp_extract(file_name, 'i94_upd_([0-9]{8})', 1), '%Y%m%d') AS DATE) AS named_day "
+    "FROM arrival_feed_lines GROUP BY file_name"
+)
 # Update files delivered more than a day after the day in their name.
 STREAM_LATE_FILE_ALERTS_SQL = (
     "SELECT * FROM (SELECT file_name, named_day, delivered_at, "
     "CAST(CAST(delivered_at AS DATE) - named_day AS INTEGER) AS days_late FROM ("
-    "SELECT file_name, min(delivered_at) AS delivered_at, "
-    "try_cast(try_strptime(regexp_extract(file_name, 'i94_upd_([0-9]{8})', 1), '%Y%m%d') AS DATE) AS named_day "
-    "FROM arrival_feed_lines GROUP BY file_name)) WHERE days_late > 1"
+    f"{_NAMED_FILES_SQL})) WHERE days_late > 1"
+)
+# Days whose deadline has passed and whose file, if any, came after it.
+STREAM_MISSING_DAILY_FILES_SQL = (
+    f"WITH f AS ({_NAMED_FILES_SQL}), d AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', "
+    f"(SELECT CAST(max(delivered_at) AS DATE) FROM f), INTERVAL 1 DAY)) AS DATE) AS day), "
+    f"t AS (SELECT day, day + INTERVAL {DEADLINE_HOUR} HOUR AS due FROM d) "
+    "SELECT day, (SELECT max(named_day) FROM f WHERE delivered_at <= due) AS latest_day FROM t "
+    "WHERE due <= (SELECT max(delivered_at) FROM f) "
+    "AND NOT EXISTS (SELECT 1 FROM f WHERE named_day = day AND delivered_at <= due)"
 )
 STREAM_FEED_TO_FACT_SQL = feedplans.INCREMENTAL_DAILY_REFRESH_SQL

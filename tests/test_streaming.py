@@ -94,3 +94,33 @@ def test_registered_stream_queries(spark, workdir, query, sql):
     root = data_root("sf0.1") if query is FS.stream_late_file_alerts else data_root("sf0.01")
     got = query(spark, root, target=tempfile.mkdtemp(dir=workdir))
     assert_same_rows(got, duck_for(root), sql)
+
+
+@pytest.mark.parametrize("scale,per_run", [("sf0.01", 25), ("odd", 2), ("odd", 1000)])
+def test_each_missing_day_is_told_once_across_restarts(spark, workdir, scale, per_run):
+    root = data_root(scale)
+    folder = tempfile.mkdtemp(dir=workdir)
+    landing = os.path.join(folder, "landing")
+    os.makedirs(landing)
+    files = ordered_files(root)
+    for i in range(0, len(files), per_run):
+        land_files(root, landing, files[i : i + per_run])
+        # A new object each time stands for a restarted job.
+        alerts = FS.MissingFileAlerts(spark, os.path.join(folder, "alerts"))
+        alerts.follow(FS.read_feed_stream(spark, landing))
+    assert_same_rows(alerts.read(), duck_for(root), FS.STREAM_MISSING_DAILY_FILES_SQL)
+
+
+def test_a_file_delivered_on_the_deadline_is_in_time(spark, workdir):
+    day = "i94_upd_2016010{}_0000.csv"
+    batches = [[(2, "2016-01-02 07:00:00"), (1, "2016-01-01 07:00:01")], [(3, "2016-01-04 07:00:00")], [(4, "2016-01-04 07:00:00")]]
+    alerts = FS.MissingFileAlerts(spark, tempfile.mkdtemp(dir=workdir))
+    assert alerts.read().count() == 0
+    told = []
+    for i, batch in enumerate(batches):
+        rows = [(i, day.format(n), 1, at, "") for n, at in batch]
+        frame = spark.createDataFrame(rows, "line_id int, file_name string, line_no int, delivered_at string, line string")
+        alerts._check(frame.withColumn("delivered_at", frame.delivered_at.cast("timestamp_ntz")), i)
+        told.append(sorted((str(r.day), str(r.latest_day)) for r in alerts.read().collect()))
+    first = [("2016-01-01", "None")]
+    assert told == [first, [*first, ("2016-01-03", "2016-01-02"), ("2016-01-04", "2016-01-03")], [*first, ("2016-01-03", "2016-01-02")]]
