@@ -95,13 +95,8 @@ def _from_numbers(name: str) -> str:
     return arrival_sql(name)
 
 
-def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Fact builder: typed arrival rows, departures before arrival dropped.
-
-    ``raw`` holds the 28 arrival columns as strings (other columns are
-    ignored).  ``carry`` names raw columns passed through unchanged in front,
-    for lineage such as a line id.  Every raw row gives at most one row;
-    nothing is deduplicated.
+def typed_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every raw arrival row with typed columns, departures before arrival included.
 
     Numbers are read once in a first projection and the typed columns are
     derived from them in a second, so no text is parsed twice per row.
@@ -114,10 +109,20 @@ def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             for c in ARRIVAL_COLUMNS
         ],
     )
-    typed = numbers.selectExpr(
+    return numbers.selectExpr(
         *kept, *[f"{_from_numbers(c)} AS {ident(c)}" for c in ARRIVAL_COLUMNS]
     )
-    return typed.where(ORDERED_TRAVEL_SQL)
+
+
+def clean_arrivals(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Fact builder: typed arrival rows, departures before arrival dropped.
+
+    ``raw`` holds the 28 arrival columns as strings (other columns are
+    ignored).  ``carry`` names raw columns passed through unchanged in front,
+    for lineage such as a line id.  Every raw row gives at most one row;
+    nothing is deduplicated.
+    """
+    return typed_arrivals(raw, carry).where(ORDERED_TRAVEL_SQL)
 
 
 def _keep_labels_sql(label: str, terms: Sequence[str]) -> str:
@@ -250,5 +255,6 @@ __all__ = [
     "clean_visa_types",
     "clean_city_summary",
     "clean_city_race",
+    "typed_arrivals",
     "typed_city_summary",
 ]

@@ -77,7 +77,8 @@ class MonthStore:
         """Stored rows of the given (i94yr, i94mon) pairs, NULL equal to NULL."""
         return self._read(month_folder(*row) for row in months.select(*PARTITION_COLUMNS).distinct().collect())
 
-    def _change(self, df: DataFrame, whole: bool) -> None:
+    def _change(self, df: DataFrame, emptied: Iterable[str] | None) -> None:
+        """Write ``df`` as the new months; those in ``emptied`` (None: all) go unless it holds them."""
         change, _, before = self._state()
         version = f"v{uuid.uuid4().hex}"
         folder = f"{self.path}/data/version={version}"
@@ -88,8 +89,7 @@ class MonthStore:
         rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
         files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
         months = {found[1]: version for found in map(_MONTH_FOLDER.search, files) if found}
-        if whole:
-            months = dict.fromkeys(before) | months
+        months = dict.fromkeys(before if emptied is None else before.keys() & set(emptied)) | months
         schema = rows.schema.json()
         # An empty table still needs an entry for its columns.
         entries = [(change + 1, month, of, schema) for month, of in (months or {"": None}).items()]
@@ -98,14 +98,15 @@ class MonthStore:
 
     def replace_all(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        self._change(df, whole=True)
+        self._change(df, None)
 
-    def replace_months(self, df: DataFrame) -> None:
+    def replace_months(self, df: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Replace the months present in ``df``, all at once; other months stay.
 
-        ``df`` may be built from this table's own rows.
+        Months in ``emptied``, named as in :meth:`versions`, are replaced even if
+        ``df`` has no row of them.  ``df`` may be built from this table's own rows.
         """
-        self._change(df, whole=False)
+        self._change(df, emptied)
 
     def drop_replaced(self) -> None:
         """Delete folders that this object wrote and has since replaced whole.
