@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,11 +15,11 @@ CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
 BATCH_CHARS = 4_000_000
 
 
-def _text_slices(texts: pd.Series) -> Iterator[list[str]]:
-    """Runs of texts of a few million characters; a longer text stands alone."""
+def text_slices(texts: Iterable[str], most: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in runs of at most ``most`` characters; a longer text stands alone."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > BATCH_CHARS:
+        if run and size + len(text) > most:
             yield run
             run, size = [], 0
         run.append(text)
@@ -35,7 +35,7 @@ def encode_counts(misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         model = tokenizer.load()
         for batch in batches:
             counts: list[int] = []
-            for texts in _text_slices(batch["text"]):
+            for texts in text_slices(batch["text"]):
                 if tokenizer.library == "sentencepiece":
                     counts += map(len, model.encode(texts, num_threads=1))
                 else:

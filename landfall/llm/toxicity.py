@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.storage import stored
+from landfall.llm.token_counts import text_slices
 from landfall.llm.training import calibration, labelled_sample, sigmoid
 
 FOLDS, HELD_FOLD = 4, 2
@@ -30,6 +31,8 @@ MIN_TOXIC_DOCUMENTS = 4
 MIN_TOXIC_SHARE = 0.9
 SPAN_CHANCE = 0.5
 FEATURE_BITS = 18
+# Texts tagged at once; a longer text stands alone.
+BATCH_CHARS = 2_000_000
 SCORES = "score double, span_starts array<int>, span_ends array<int>"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -240,7 +243,8 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 
     The score (0 to 1) rises with the expected number of toxic words.  Spans
     are the words more likely toxic than not, as code point offsets (end
-    exclusive).  A NULL text counts as empty, which has no spans.
+    exclusive).  Texts of any length are tagged whole; repeated rows get equal
+    results and an empty table none.  A NULL text counts as empty, which has no spans.
     """
 
     def spans(text: str, chances: np.ndarray) -> tuple[list[int], list[int]]:
@@ -252,11 +256,10 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
         return [a for a, _ in found], [b for _, b in found]
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [text or "" for text in batch]
+        for texts in (part for batch in batches for part in text_slices((text or "" for text in batch), BATCH_CHARS)):
             chances, lengths = tag_words(model, texts)
             score = sigmoid(model.slope * model.evidence(chances, lengths) + model.intercept)
-            parts = np.split(chances, np.cumsum(lengths)[:-1]) if texts else []
+            parts = np.split(chances, np.cumsum(lengths)[:-1])
             found = [spans(text, part) for text, part in zip(texts, parts)]
             yield pd.DataFrame({"score": score, "span_starts": [s for s, _ in found], "span_ends": [e for _, e in found]})
 

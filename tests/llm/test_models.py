@@ -40,6 +40,37 @@ def test_toxic_words_are_found_in_held_out_documents(labelled):
         assert all(s.startswith("grumsel") for s in spans)
 
 
+def test_marginals_equal_those_of_all_labellings():
+    rng = np.random.default_rng(3)
+    lengths = np.array([4, 0, 7, 1, 4])
+    emission, moves = rng.normal(size=16) * 2, rng.normal(size=(2, 2))
+    chance, expected = toxicity.Chains(lengths).marginals(emission, moves)
+    want, pairs = [], np.zeros((2, 2))
+    for end, n in zip(np.cumsum(lengths), lengths):
+        odds = emission[end - n : end]
+        labellings = np.array(list(product([0, 1], repeat=int(n))), int)
+        steps = [[moves[a, b] for a, b in zip(row, row[1:])] for row in labellings]
+        weight = np.exp([odds @ row + sum(s) for row, s in zip(labellings, steps)])
+        weight /= weight.sum()
+        want.extend(weight @ labellings)
+        for row, w in zip(labellings, weight):
+            np.add.at(pairs, (row[:-1], row[1:]), w)
+    assert chance == pytest.approx(np.array(want)) and expected == pytest.approx(pairs)
+
+
+def test_scores_do_not_depend_on_how_texts_are_batched(labelled):
+    docs, labels = labelled
+    model = toxicity.train_toxicity_model(docs, labels)
+    scored = [r.t for r in docs.select(toxicity.toxicity(model, F.col("text")).alias("t")).collect()]
+    texts = [r.text or "" for r in docs.select("text").collect()]
+    runs = list(toxicity.text_slices(texts, 300))
+    assert sum(runs, []) == texts and all(len(run) == 1 or sum(map(len, run)) <= 300 for run in runs)
+    for run, first in zip(runs, np.cumsum([0, *map(len, runs)])):
+        chances, lengths = toxicity.tag_words(model, run)
+        score = toxicity.sigmoid(model.slope * model.evidence(chances, lengths) + model.intercept)
+        assert score == pytest.approx([row.score for row in scored[first : first + len(run)]])
+
+
 def test_quality_models_tell_good_text(labelled):
     docs, labels = labelled
     first = quality_classifier.train_quality_model(docs, labels)
