@@ -77,8 +77,9 @@ def repeated_passages(pages: DataFrame, key: str) -> DataFrame:
     found = pages.selectExpr("__row", f"`{key}` AS id", "inline(__long)")
     first = "min(struct(id IS NULL AS unnamed, id, __row, place)) AS first"
     shared = found.groupBy("line").agg(F.count("*").alias("n"), F.expr(first)).where("n > 1")
+    # Joined from a table, not from the grouping, so that Spark can split a passage with very many copies.
     return (
-        found.join(shared.select("line", "first"), "line")
+        found.join(written(shared.select("line", "first"), "shared"), "line")
         .where("NOT (__row = first.__row AND place = first.place)")
         .groupBy("__row").agg(F.collect_list("place").alias("__places"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import text_stats
-from landfall.llm.training import calibration, descend, labelled_sample, sampled, sigmoid
+from landfall.llm.training import calibration, descend, labelled_sample, one_per_id, sampled, sigmoid
 
 FOLDS, HELD_FOLD = 3, 1
 TRUSTED_ROWS = 4000
@@ -91,7 +91,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     sample, prior = labelled_sample(docs, labels, "quality", FOLDS, HELD_FOLD, TRUSTED_ROWS, MAX_TRAINING_CHARS)
     known, label = _collected(sample, "label")
     web = sampled(docs.where("doc_id IS NOT NULL"), UNLABELLED_ROWS / max(1, docs.count()), 2)
-    unlabelled, _ = _collected(web.where(F.length("text") <= MAX_TRAINING_CHARS), "0")
+    unlabelled, _ = _collected(one_per_id(web.where(F.length("text") <= MAX_TRAINING_CHARS), "doc_id", "text"), "0")
     trusted = known[label == 1]
     if not len(trusted) or not len(unlabelled):
         share = min(max(prior, 0.001), 0.999)

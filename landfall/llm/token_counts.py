@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.storage import bound_batches
+from landfall.llm.storage import bound_batches, written
 from landfall.llm.tokenizer_files import TokenizerFile
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -72,5 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
         .where(F.col("tokenizer") == tokenizer.digest)
         .groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     )
+    # Joined from a table, not from the grouping, so that Spark can split a text with very many copies.
+    counts = written(counts, "counts")
     keys = docs.select("doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
     return keys.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")

@@ -30,6 +30,8 @@ MIN_EVIDENCE = 12.0
 MIN_TOXIC_DOCUMENTS = 4
 MIN_TOXIC_SHARE = 0.9
 SPAN_CHANCE = 0.5
+# Smaller chances are left out of a score: in a long clean text they add up to a toxic word.
+MIN_CHANCE = 0.05
 FEATURE_BITS = 18
 # Texts tagged at once; a longer text stands alone.
 BATCH_CHARS = 2_000_000
@@ -165,8 +167,8 @@ class ToxicityModel:
         return self.bias + np.bincount(owner, self.weights[flat], len(words))
 
     def evidence(self, chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log of the expected number of toxic words of each text."""
-        ends = np.concatenate([[0], np.cumsum(np.where(chances >= 0.05, chances, 0))])
+        """Log of the expected number of toxic words of each text, of those with ``MIN_CHANCE``."""
+        ends = np.concatenate([[0], np.cumsum(np.where(chances >= MIN_CHANCE, chances, 0))])
         stops = np.cumsum(lengths)
         return np.log(np.maximum(ends[stops] - ends[stops - lengths], 0) + 0.01)
 

@@ -27,6 +27,11 @@ def sampled(rows: DataFrame, share: float, seed: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_STEPS)) < int(min(1.0, share) * _STEPS))
 
 
+def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The least ``value`` of each ``key``, so that a repeated id cannot swell a sample."""
+    return rows.groupBy(key).agg(F.min(value).alias(value))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, target: str, folds: int, held_fold: int, rows: int, max_chars: int
 ) -> tuple[DataFrame, float]:
@@ -34,7 +39,8 @@ def labelled_sample(
 
     Labels are read only outside the held-out fold; NULL and other values than
     0 and 1 are no labels, and a document labelled both ways counts as 1.
-    Texts over ``max_chars`` take no part in training.
+    Texts over ``max_chars`` take no part in training, and of rows that share
+    a ``doc_id`` one does.
     """
     bound_batches(docs.sparkSession)
     known = (
@@ -45,7 +51,9 @@ def labelled_sample(
     picked = sampled(known, rows / max(1, count), 1)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= max_chars)
     # At most about ``rows`` ids: small enough to broadcast whatever the input.
-    return texts.join(F.broadcast(picked), "doc_id"), ones / count if count else 0.5
+    picked = F.broadcast(picked)
+    texts = one_per_id(texts.join(picked, "doc_id", "left_semi"), "doc_id", "text")
+    return texts.join(picked, "doc_id"), ones / count if count else 0.5
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.storage import stored
+from landfall.llm.training import one_per_id
 
 MAX_LISTS = 8192
 SAMPLE_ROWS = 30_000
@@ -74,7 +75,8 @@ def build_index(vectors: DataFrame, seed: int = SEED) -> ListIndex | None:
     """
     count = vectors.count()
     share = int(min(1.0, SAMPLE_ROWS / max(1, count)) * (1 << 30))
-    picked = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) < share).toPandas()
+    picked = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 30)) < share)
+    picked = one_per_id(picked, "vec_id", "vector").toPandas()
     if picked.empty:
         return None
     sample = _stack(picked.sort_values("vec_id")["vector"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.llm import quality_classifier, quality_rules, toxicity, vector_search
+from landfall.llm import quality_classifier, quality_rules, toxicity, training, vector_search
 
 WORDS = ["".join(p) for p in product("bdkl", "aeo", "nrst")]
 
@@ -71,6 +71,16 @@ def test_scores_do_not_depend_on_how_texts_are_batched(labelled):
         assert score == pytest.approx([row.score for row in scored[first : first + len(run)]])
 
 
+def test_a_repeated_id_does_not_swell_a_sample(spark):
+    docs = spark.range(5000).selectExpr("if(id < 4900, 1, id) AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(5000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic")
+    sample, share = training.labelled_sample(docs, labels, "toxic", 4, 2, 10_000, 100)
+    rows = sample.collect()
+    assert len(rows) == len({r.doc_id for r in rows}) and 0.4 < share < 0.6
+    assert {r.text for r in rows if r.doc_id == 1} <= {"text 0"}
+    assert all(r.label == r.doc_id % 2 for r in rows)
+
+
 def test_quality_models_tell_good_text(labelled):
     docs, labels = labelled
     first = quality_classifier.train_quality_model(docs, labels)

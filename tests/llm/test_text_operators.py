@@ -48,6 +48,34 @@ def test_token_counts_equal_the_library_and_the_cache_fills_once(spark, docs):
     assert token_counts.count_tokens(docs.limit(0), model, cache).count() == 0
 
 
+@pytest.fixture
+def small_splits(spark):
+    """A session that joins by sorting and calls partitions of a few kB skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_a_text_with_very_many_copies_is_joined_by_several_tasks(spark, small_splits):
+    model = tokenizer(spark, "piece_bpe_32k.model")
+    docs = spark.range(0, 20_000, 1, 16).selectExpr("id AS doc_id", "if(id % 4 > 0, 'one text', concat('text ', id)) AS text")
+    counts = token_counts.count_tokens(docs, model, new_folder(spark, "counts"))
+    rows = counts.collect()
+    assert "SortMergeJoin(skew=true)" in counts._jdf.queryExecution().executedPlan().toString()
+    assert len({r.doc_id for r in rows}) == len(rows) == 20_000
+    assert {r.n_tokens for r in rows if r.doc_id % 4} == {len(model.load().encode("one text"))}
+
+
 def test_pieces_of_cut_texts_equal_the_library_and_decode_to_the_text(spark, docs):
     model = tokenizer(spark, "piece_bpe_32k.model")
     library = model.load()
