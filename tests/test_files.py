@@ -41,6 +41,19 @@ def test_exports_bind_each_file_by_its_own_header(spark, tmp):
     ]
 
 
+def test_header_of_a_file_read_in_pieces_is_its_first_record(spark, tmp):
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    rows = "".join(f"{i},{i}.0,made up\n" for i in range(20_000))
+    paths = [write_text(os.path.join(tmp, f"pieces_{i}.csv"), f',cicid,"port\nof entry"\n{rows}') for i in range(4)]
+    try:
+        for name in before:
+            spark.conf.set(name, "4096")
+        assert FS.headers(spark, paths, ",") == [("_c0", "cicid", "port\nof entry")] * 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_demographics_file_and_code_list_file(spark, tmp):
     # Made-up demographic rows and code-list lines.
     demo = write_text(os.path.join(tmp, "us-cities-demographics.csv"),
