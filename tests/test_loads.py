@@ -105,6 +105,30 @@ def test_stopped_refresh_continues_with_the_files_left(spark, base):
     assert [row.applied_at for row in log] == [first.applied_at]
 
 
+def test_months_are_rewritten_once_however_many_files_come(spark, base, monkeypatch):
+    root = data_root("odd")
+    refresh = LD.DailyRefresh(spark, fresh(base))
+    refresh.start(StarInputs(spark, root).arrivals())
+    rewritten, merge = [], refresh._merge
+    replace = refresh.store.replace_months
+    monkeypatch.setattr(refresh.store, "replace_months", lambda *a: (rewritten.append(1), replace(*a)))
+
+    def stopped(entered):
+        if entered:
+            raise KeyboardInterrupt
+    monkeypatch.setattr(refresh, "_merge", stopped)
+    feed = RawTables(spark, root).feed_lines
+    with pytest.raises(KeyboardInterrupt):
+        refresh.run(feed)
+    # Every file has entered the fact, though no month is rewritten yet.
+    assert refresh.applied().count() == 0
+    assert_same_rows(refresh.read(), duck_for(root), FD.INCREMENTAL_DAILY_REFRESH_SQL)
+    monkeypatch.setattr(refresh, "_merge", merge)
+    assert refresh.run(feed) == refresh.applied().count() > 1
+    assert rewritten == [1] and refresh.run(feed) == 0
+    assert_same_rows(refresh.store.read(), duck_for(root), FD.INCREMENTAL_DAILY_REFRESH_SQL)
+
+
 def test_loading_export_by_export_equals_full_load(spark, base):
     root = data_root("odd")
     store = FactStore(spark, fresh(base) + "/fact")
