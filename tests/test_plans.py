@@ -7,6 +7,7 @@ import re
 import pytest
 
 from landfall.plans import analytics, dimensions, feed, quality, revisions, star
+from landfall.sources.tables import RawTables
 from tests.conftest import data_root
 
 FACT_QUERIES = [
@@ -69,3 +70,10 @@ def test_repeated_ids_are_counted_through_bitmaps(spark):
     table = spark.createDataFrame([(i,) for i in ids], "id bigint")
     found, plain = quality.id_violations(table).first(), quality.group_violations(table, ["id"]).first()
     assert tuple(found) == tuple(plain) == (5, 7)
+
+
+def test_generated_methods_stay_small_enough_to_be_compiled(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(name)
+    RawTables(spark, data_root("sf0.001"))
+    assert spark.conf.get(name) == "8000"
