@@ -106,6 +106,18 @@ def test_tolerant_load_budget_boundary(spark, tmp, bad, ok):
             FS.load_tolerant(spark, path, schema, **kwargs)
 
 
+def test_only_rejected_records_are_written_out_as_lines(spark):
+    schema = StructType([StructField("cicid", StringType()), StructField("i94port", StringType())])
+    parsed = spark.createDataFrame(
+        [("f", None, "1", " "), ("f", None, None, "ABC"), ("f", "x|y|z", "x", "y"), ("f", None, "2", "LONG")],
+        "file_name string, _corrupt string, cicid string, i94port string",
+    )
+    got = FS.checked_records(parsed, schema, "|", ["cicid"], {"i94port": 3}).collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (None, None, "1", None), ("|ABC", "cicid_null", None, "ABC"), ("x|y|z", "unparsable", "x", "y"), ("2|LONG", "i94port_too_long", "2", "LONG"),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_route_source_files(spark, scale):
     root = data_root(scale)
