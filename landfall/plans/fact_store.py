@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.cleaning import ARRIVAL_COLUMNS
+from landfall.operators.merge import MAX_BROADCAST_KEYS, staged_keys
 
 PARTITION_COLUMNS = ("i94yr", "i94mon")
 # How Spark names the folder of a NULL partition value.
@@ -77,8 +78,8 @@ class MonthStore:
         """Stored rows of the given (i94yr, i94mon) pairs, NULL equal to NULL."""
         return self._read(month_folder(*row) for row in months.select(*PARTITION_COLUMNS).distinct().collect())
 
-    def _change(self, df: DataFrame, emptied: Iterable[str] | None) -> None:
-        """Write ``df`` as the new months; those in ``emptied`` (None: all) go unless it holds them."""
+    def _change(self, df: DataFrame, emptied: Iterable[str] | None, kept: Iterable[DataFrame] = ()) -> None:
+        """Write ``df`` and ``kept`` as the new months; those in ``emptied`` (None: all) go unless they hold them."""
         change, _, before = self._state()
         version = f"v{uuid.uuid4().hex}"
         folder = f"{self.path}/data/version={version}"
@@ -87,6 +88,8 @@ class MonthStore:
         # adaptive execution splits a heavy month into right-sized files.
         rows = df.select(*self.stored_columns)
         rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
+        for same in kept:
+            same.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(folder)
         files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
         months = {found[1]: version for found in map(_MONTH_FOLDER.search, files) if found}
         months = dict.fromkeys(before if emptied is None else before.keys() & set(emptied)) | months
@@ -100,13 +103,36 @@ class MonthStore:
         """Replace the whole table with ``df``."""
         self._change(df, None)
 
-    def replace_months(self, df: DataFrame, emptied: Iterable[str] = ()) -> None:
+    def replace_months(self, df: DataFrame, emptied: Iterable[str] = (), kept: Iterable[DataFrame] = ()) -> None:
         """Replace the months present in ``df``, all at once; other months stay.
 
         Months in ``emptied``, named as in :meth:`versions`, are replaced even if
         ``df`` has no row of them.  ``df`` may be built from this table's own rows.
+        Those that stay may come in ``kept``, as :meth:`rows_without` gives them.
         """
-        self._change(df, emptied)
+        self._change(df, emptied, kept)
+
+    def rows_without(self, new: DataFrame, keys: Sequence[str], condition: str = "true", max_broadcast: int = MAX_BROADCAST_KEYS) -> list[DataFrame]:
+        """Rows meeting ``condition`` in the months of ``new`` whose key equals none of its keys.
+
+        ``keys`` include the filing month, so each frame takes as many months as
+        have keys for one broadcast.  Its tasks write back the months that they
+        read, and no stored row is shuffled unless one month has more keys.
+        """
+        month = F.expr(month_folder_sql())
+        groups: list[tuple[list[str], int]] = []
+        for row in new.groupBy(month.alias("month")).count().orderBy("month").collect():
+            if groups and groups[-1][1] + row["count"] <= max_broadcast:
+                groups[-1] = ([*groups[-1][0], row.month], groups[-1][1] + row["count"])
+            else:
+                groups.append(([row.month], row["count"]))
+        frames = []
+        for months, count in groups:
+            gone = staged_keys(new.where(month.isin(months)), keys)
+            few = count <= max_broadcast
+            rows = self.read_months(months).where(condition).join(F.broadcast(gone) if few else gone, list(keys), "left_anti").select(*self.stored_columns)
+            frames.append(rows if few else rows.hint("rebalance", *PARTITION_COLUMNS))
+        return frames
 
     def drop_replaced(self) -> None:
         """Delete folders that this object wrote and has since replaced whole.

@@ -7,6 +7,8 @@ import tempfile
 
 import pytest
 
+from landfall.operators.cleaning import NATURAL_KEY
+from landfall.operators.merge import delete_matching
 from landfall.plans import feed as FD
 from landfall.plans import loads as LD
 from landfall.plans.dimensions import CLEAN_ARRIVALS_SQL
@@ -166,3 +168,18 @@ def test_replaced_folders_of_a_run_are_dropped(spark, base):
     assert store.read().count() == fact.count()
     store.replace_all(fact.limit(0))
     assert store.read().count() == 0 and store.read().schema == fact.schema
+
+
+def test_months_with_many_keys_are_merged_apart_and_without_a_shuffle(spark, base):
+    fact = StarInputs(spark, data_root("odd")).arrivals()
+    store = FactStore(spark, fresh(base) + "/fact")
+    store.replace_all(fact)
+    staged = store.read().where("crc32(cicid) % 5 = 0")
+    most = max(row["count"] for row in staged.groupBy("i94yr", "i94mon").count().collect())
+    want = sorted(map(repr, delete_matching(store.read(), staged, NATURAL_KEY).collect()))
+    for limit, shuffled in ((10**6, False), (most, False), (1, True)):
+        frames = store.rows_without(staged, NATURAL_KEY, max_broadcast=limit)
+        assert (len(frames) > 1) == (limit <= most)
+        assert sorted(repr(row) for frame in frames for row in frame.collect()) == want
+        plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in frames]
+        assert any("RebalancePartitions" in plan for plan in plans) == shuffled
