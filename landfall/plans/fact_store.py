@@ -25,6 +25,8 @@ PARTITION_COLUMNS = ("i94yr", "i94mon")
 # How Spark names the folder of a NULL partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MONTH_FOLDER = re.compile("/(" + "/".join(f"{c}=[^/]+" for c in PARTITION_COLUMNS) + ")/[^/]+$")
+# New keys up to which months are merged in one job; each of the others has its own.
+MAX_SHARED_KEYS = 50_000
 _LOG = "change bigint, month string, version string, schema string"
 
 
@@ -116,22 +118,27 @@ class MonthStore:
         """Rows meeting ``condition`` in the months of ``new`` whose key equals none of its keys.
 
         ``keys`` include the filing month, so each frame takes as many months as
-        have keys for one broadcast.  Its tasks write back the months that they
-        read, and no stored row is shuffled unless one month has more keys.
+        have few keys together, or one month.  Its tasks write back the months that
+        they read, and no stored row is shuffled unless one month has more keys than
+        fit one broadcast.  Rows of one month are written without being sorted by it.
         """
-        month = F.expr(month_folder_sql())
-        groups: list[tuple[list[str], int]] = []
-        for row in new.groupBy(month.alias("month")).count().orderBy("month").collect():
-            if groups and groups[-1][1] + row["count"] <= max_broadcast:
-                groups[-1] = ([*groups[-1][0], row.month], groups[-1][1] + row["count"])
+        groups: list[tuple[list[tuple], int]] = []
+        for *month, count in new.groupBy(*PARTITION_COLUMNS).count().orderBy(*PARTITION_COLUMNS).collect():
+            if groups and groups[-1][1] + count <= min(MAX_SHARED_KEYS, max_broadcast):
+                groups[-1] = ([*groups[-1][0], month], groups[-1][1] + count)
             else:
-                groups.append(([row.month], row["count"]))
+                groups.append(([month], count))
         frames = []
         for months, count in groups:
-            gone = staged_keys(new.where(month.isin(months)), keys)
+            folders = [month_folder(*month) for month in months]
+            gone = staged_keys(new.where(F.expr(month_folder_sql()).isin(folders)), keys)
             few = count <= max_broadcast
-            rows = self.read_months(months).where(condition).join(F.broadcast(gone) if few else gone, list(keys), "left_anti").select(*self.stored_columns)
-            frames.append(rows if few else rows.hint("rebalance", *PARTITION_COLUMNS))
+            rows = self.read_months(folders).where(condition).join(F.broadcast(gone) if few else gone, list(keys), "left_anti").select(*self.stored_columns)
+            rows = rows if few else rows.hint("rebalance", *PARTITION_COLUMNS)
+            if len(months) == 1:
+                # As constants they need no sort before the write.
+                rows = rows.withColumns({c: F.lit(v).cast(rows.schema[c].dataType) for c, v in zip(PARTITION_COLUMNS, months[0])})
+            frames.append(rows)
         return frames
 
     def drop_replaced(self) -> None:

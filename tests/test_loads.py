@@ -183,3 +183,15 @@ def test_months_with_many_keys_are_merged_apart_and_without_a_shuffle(spark, bas
         assert sorted(repr(row) for frame in frames for row in frame.collect()) == want
         plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in frames]
         assert any("RebalancePartitions" in plan for plan in plans) == shuffled
+
+
+def test_a_month_merged_alone_is_written_back_without_a_sort(spark, base):
+    fact = StarInputs(spark, data_root("odd")).arrivals()
+    store = FactStore(spark, fresh(base) + "/fact")
+    store.replace_all(fact)
+    staged = store.read().where("i94mon = 7 AND crc32(cicid) % 5 = 0")
+    (kept,) = store.rows_without(staged, NATURAL_KEY)
+    assert kept.count() > 0
+    # The filing month is constant, so a write by month has nothing to sort.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "2016 AS i94yr" in plan and "7 AS i94mon" in plan
