@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import NATURAL_KEY, ORDERED_TRAVEL_SQL, typed_arrivals
+from landfall.operators.joins import broadcast_if_small
+from landfall.operators.merge import MAX_BROADCAST_KEYS, staged_keys
 from landfall.plans import feed
-from landfall.plans.fact_store import PARTITION_COLUMNS, month_folder
+from landfall.plans.fact_store import PARTITION_COLUMNS, month_folder, month_folder_sql
 from landfall.plans.inputs import StarInputs
 from landfall.plans.loads import DailyRefresh
 from landfall.plans.sql_text import clean_arrivals_sql
-from landfall.plans.workspace import job_dir
+from landfall.plans.workspace import job_dir, shared_root
 from landfall.sources.feed import parsed_rows
 from landfall.sources.tables import RawTables
 
@@ -29,9 +31,10 @@ AS_OF = "2016-06-30"
 class Withdrawals:
     """Takes update files back out of a refreshed fact.
 
-    The months that a file touched are rebuilt from the exports and all other
-    applied files, and replaced in one commit.  The refresh's own log still
-    names the file, so no later refresh applies it again.
+    The file's rows leave the fact.  Records that they had replaced come back
+    from the exports and all other applied files; all other rows stay as they
+    are stored.  The months concerned are replaced in one commit.  The refresh's
+    own log still names the file, so no later refresh applies it again.
     """
 
     def __init__(self, refresh: DailyRefresh):
@@ -57,18 +60,22 @@ class Withdrawals:
         applied = refresh.applied().select("file_name").join(self.files(), "file_name", "left_anti")
         if applied.where(named).isEmpty():
             return False
-        own = feed.staged_rows(feed.checked_lines(feed_lines.where(named)))
-        months = own.select(*PARTITION_COLUMNS).distinct().collect()
+        own = F.col(refresh.LINEAGE_COLUMN).eqNullSafe(file_name)
+        months = [month_folder(*month) for month in refresh.store.read_stored().where(own).select(*PARTITION_COLUMNS).distinct().collect()]
         if months:
-            touched = refresh.spark.createDataFrame(months, "i94yr int, i94mon int")
+            current = refresh.store.read_months(months)
+            keys = broadcast_if_small(staged_keys(current.where(own), _KEY), MAX_BROADCAST_KEYS)
             others = feed_lines.join(applied.where(~named), "file_name", "left_semi")
-            staged = feed.staged_rows(feed.checked_lines(others)).join(F.broadcast(touched), list(PARTITION_COLUMNS), "left_semi")
             lineage = {refresh.LINEAGE_COLUMN: F.col("file_name"), refresh.DELIVERY_COLUMN: F.col("delivered_at").cast("timestamp_ntz")}
-            filed = fact.join(F.broadcast(touched), list(PARTITION_COLUMNS), "left_semi").withColumns(
+            # Stored once, so that the lines of all files are parsed once.
+            shared_root(refresh.spark)
+            staged = feed.staged_rows(feed.checked_lines(others)).join(keys, _KEY, "left_semi").withColumns(lineage).checkpoint()
+            # Only these months are typed whole: the filter, unlike the join, is applied to the raw rows.
+            filed = fact.where(F.expr(month_folder_sql()).isin(months)).join(keys, _KEY, "left_semi").withColumns(
                 {refresh.LINEAGE_COLUMN: F.lit(None).cast("string"), refresh.DELIVERY_COLUMN: F.lit(None).cast("timestamp_ntz")}
             )
-            rebuilt = feed.merge_files_in_order(filed, staged.withColumns(lineage), carry=tuple(lineage))
-            refresh.store.replace_months(rebuilt, [month_folder(*month) for month in months])
+            restored = feed.merge_files_in_order(filed, staged, carry=tuple(lineage))
+            refresh.store.replace_months(restored, months, [current.where(~own)])
         now = datetime.now(timezone.utc)
         refresh.spark.createDataFrame([(file_name, now)], "file_name string, withdrawn_at timestamp").write.mode("append").parquet(self.path)
         return True

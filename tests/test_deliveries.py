@@ -60,3 +60,19 @@ def test_missing_fact_rows_are_noticed(spark, scratch_dir):
     fact = feed.incremental_refresh_rows(spark, root)
     with pytest.raises(deliveries.UnaccountedRecords):
         deliveries.reconcile(star.raw.arrivals, star.raw.feed_lines, fact.where("i94mon <> 4"), tempfile.mkdtemp(dir=scratch_dir) + "/o")
+
+
+def test_withdrawing_a_file_that_was_restated_since_rewrites_no_month(spark, scratch_dir):
+    # Made up for the test: the second file restates the only record of the first.
+    header, record = "cicid,i94yr,i94mon", "7.0,2030.0,1.0"
+    rows = [(2 * day + i, f"i94_upd_2030010{day}_1.csv", i, day, line) for day in (1, 2) for i, line in ((1, header), (2, record))]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, day int, line string")
+    lines = lines.selectExpr("line_id", "file_name", "line_no", "make_timestamp_ntz(2030, 1, day, 5, 0, 0) AS delivered_at", "line")
+    fact = StarInputs(spark, data_root("odd")).arrivals().limit(5)
+    refresh = DailyRefresh(spark, tempfile.mkdtemp(dir=scratch_dir))
+    refresh.start(fact)
+    refresh.run(lines)
+    months = refresh.store.versions()
+    withdrawals = deliveries.Withdrawals(refresh)
+    assert withdrawals.withdraw(fact, lines, "i94_upd_20300101_1.csv") and withdrawals.files().count() == 1
+    assert refresh.store.versions() == months and refresh.store.read().where("i94yr = 2030").count() == 1
